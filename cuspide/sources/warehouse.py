@@ -38,6 +38,14 @@ _MANIFEST = T.StructType(
 )
 
 
+def rows_written(path: str, spark: SparkSession) -> bool:
+    """Whether a write left any data file (an empty write leaves none)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getContentSummary(hadoop_path).getFileCount() > 1
+
+
 class Warehouse:
     """A warehouse rooted at one folder (a shared file system path)."""
 
@@ -78,11 +86,17 @@ class Warehouse:
             return self.spark.createDataFrame([], WAREHOUSE[table])
         return self.spark.read.schema(WAREHOUSE[table]).parquet(path)
 
-    def publish(self, table: str, rows: DataFrame) -> str:
-        """Write a complete snapshot to a new path, then make it current."""
+    def publish(self, table: str, rows: DataFrame, check=None) -> str:
+        """Write a complete snapshot to a new path, check it, then make it current.
+
+        ``check`` receives the written rows and raises to refuse them; a
+        refused snapshot is never recorded, so the previous one stays current.
+        """
         path = f"{self.root}/{table}/snapshot-{uuid.uuid4().hex[:12]}"
         rows.select(*columns(table)).write.parquet(path)
         written = self.spark.read.schema(WAREHOUSE[table]).parquet(path)
+        if check is not None:
+            check(written)
         self._record(table, path, None, written.count())
         return path
 
@@ -109,8 +123,14 @@ class Warehouse:
         facts = self.spark.read.schema(schema).option("basePath", self.fact_path).parquet(self.fact_path)
         return facts.filter(F.col("load_batch").isin(*batches)).select(*columns(FACT))
 
-    def append_facts(self, rows: DataFrame, partitions: int | None = None) -> tuple[str, int]:
-        """Append one batch of facts and commit it; returns (batch id, rows)."""
+    def append_facts(
+        self, rows: DataFrame, partitions: int | None = None, commit: bool = True
+    ) -> tuple[str, int]:
+        """Append one batch of facts and commit it; returns (batch id, rows).
+
+        With ``commit=False`` the batch is written but never recorded, which
+        is what a load stopped between its write and its commit leaves behind.
+        """
         batch = uuid.uuid4().hex[:12]
         path = f"{self.fact_path}/load_batch={batch}"
         n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -123,6 +143,35 @@ class Warehouse:
             .write.partitionBy("period_dim_id")
             .parquet(path)
         )
-        written = self.spark.read.parquet(path).count()
-        self._record(FACT, path, batch, written)
+        schema = T.StructType([f for f in WAREHOUSE[FACT].fields if f.name != "period_dim_id"])
+        written = self.spark.read.schema(schema).parquet(path).count() if rows_written(path, self.spark) else 0
+        if commit:
+            self._record(FACT, path, batch, written)
         return batch, written
+
+    # -- quarantine -----------------------------------------------------
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.root}/quarantine"
+
+    _QUARANTINE = T.StructType(
+        [
+            T.StructField("line_id", T.LongType()),
+            T.StructField("professional_id", T.LongType()),
+            T.StructField("reason", T.StringType()),
+        ]
+    )
+
+    def write_quarantine(self, rows: DataFrame) -> None:
+        """Append rejected fact rows with their reason; a line is kept once per professional."""
+        known = self.read_quarantine()
+        fresh = rows.select("line_id", "professional_id", "reason").join(
+            known.select("line_id", "professional_id"), ["line_id", "professional_id"], "left_anti"
+        )
+        fresh.write.mode("append").parquet(self.quarantine_path)
+
+    def read_quarantine(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self._QUARANTINE).parquet(self.quarantine_path)
+        except Exception:
+            return self.spark.createDataFrame([], self._QUARANTINE)
