@@ -15,6 +15,14 @@ Layout
 ``streaming``  Structured Streaming versions of the incremental jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from cuspide.session import build_session, work_dir
 
+# Ship this package's Python functions (pandas UDF bodies) to executors by
+# value, so a job runs whether or not the executors have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["build_session", "work_dir"]

@@ -30,18 +30,16 @@ from cuspide.sources.tables import LATEST_EXTRACT, read_source, source_snapshot
 PATIENT, PROFESSIONAL, INSURER = 2, 3, 6
 
 
-def extract_health_plans(
-    spark: SparkSession, source_dir: str, as_of: dt.datetime | None = LATEST_EXTRACT
-) -> DataFrame:
-    """Insurer plans: insurers (type 6) with a billing class, joined to their plans."""
-    insurers = source_snapshot(spark, source_dir, "entities", as_of).filter(
-        F.col("entity_type") == INSURER
+def stage_health_plans(entities: DataFrame, plans: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Insurer plans from party and plan states; ``by`` carries extra join keys (an instant)."""
+    insurers = entities.filter(F.col("entity_type") == INSURER).select(
+        *by, "entity_id", "commercial_name", "external_id", "site"
     )
-    plans = source_snapshot(spark, source_dir, "health_plans", as_of).filter(
-        F.col("class_id").isNotNull()
-    )
-    joined = plans.join(insurers, plans["health_entity"] == insurers["entity_id"])
+    staged = plans.filter(F.col("class_id").isNotNull()).select(*by, "plan_id", "health_entity", "name", "class_name")
+    cond = [staged["health_entity"] == insurers["entity_id"]] + [staged[c] == insurers[c] for c in by]
+    joined = staged.join(insurers, cond)
     return joined.select(
+        *[staged[c] for c in by],
         F.col("entity_id").alias("health_entity_id"),
         text_or_unknown("commercial_name", trim=True).alias("commercial_name"),
         text_or_unknown("external_id", trim=True).alias("code"),
@@ -52,6 +50,16 @@ def extract_health_plans(
     )
 
 
+def extract_health_plans(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime | None = LATEST_EXTRACT
+) -> DataFrame:
+    """Insurer plans: insurers (type 6) with a billing class, joined to their plans."""
+    return stage_health_plans(
+        source_snapshot(spark, source_dir, "entities", as_of),
+        source_snapshot(spark, source_dir, "health_plans", as_of),
+    )
+
+
 def chapter_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each chapter's category: the one with the lowest id (its name may be unknown)."""
     links = read_source(spark, source_dir, "chapter_categories")
@@ -61,6 +69,32 @@ def chapter_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return first.select("chapter_id", F.col("_c.category_name").alias("category_name"))
 
 
+def stage_nomenclators(
+    codes: DataFrame, entities: DataFrame, categories: DataFrame, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Procedure codes from code and party states; ``by`` carries extra join keys."""
+    live = codes.filter(F.col("chapter_id").isNotNull())
+    owners = entities.filter(F.col("deleted").isNull()).select(
+        *by,
+        F.col("entity_id").alias("owner_id"),
+        F.col("commercial_name").alias("owner_name"),
+        F.col("site").alias("owner_site"),
+    )
+    cond = [live["health_entity"] == owners["owner_id"]] + [live[c] == owners[c] for c in by]
+    joined = live.join(owners, cond).drop(*[owners[c] for c in by]).join(categories, "chapter_id", "left")
+    return joined.select(
+        *by,
+        "nomenclator_id",
+        "description",
+        "code",
+        F.col("chapter_id").alias("chapter"),
+        "chapter_name",
+        text_or_unknown("category_name").alias("category"),
+        text_or_unknown("owner_name", trim=True).alias("health_entity"),
+        F.col("owner_site").alias("site"),
+    )
+
+
 def extract_nomenclators(
     spark: SparkSession,
     source_dir: str,
@@ -73,36 +107,16 @@ def extract_nomenclators(
     category with the lowest id is taken; without it, a code gets one row per
     category and the loads refuse the duplicate keys.
     """
-    codes = source_snapshot(spark, source_dir, "nomenclators", as_of).filter(
-        F.col("chapter_id").isNotNull()
-    )
-    owners = (
-        source_snapshot(spark, source_dir, "entities", as_of)
-        .filter(F.col("deleted").isNull())
-        .select(
-            F.col("entity_id").alias("owner_id"),
-            F.col("commercial_name").alias("owner_name"),
-            F.col("site").alias("owner_site"),
-        )
-    )
     if lowest_category:
         categories = chapter_category(spark, source_dir)
     else:
         categories = read_source(spark, source_dir, "chapter_categories").select(
             "chapter_id", "category_name"
         )
-    joined = codes.join(owners, codes["health_entity"] == owners["owner_id"]).join(
-        categories, "chapter_id", "left"
-    )
-    return joined.select(
-        "nomenclator_id",
-        "description",
-        "code",
-        F.col("chapter_id").alias("chapter"),
-        "chapter_name",
-        text_or_unknown("category_name").alias("category"),
-        text_or_unknown("owner_name", trim=True).alias("health_entity"),
-        F.col("owner_site").alias("site"),
+    return stage_nomenclators(
+        source_snapshot(spark, source_dir, "nomenclators", as_of),
+        source_snapshot(spark, source_dir, "entities", as_of),
+        categories,
     )
 
 
@@ -174,16 +188,11 @@ def office_geography(offices: DataFrame, places: DataFrame, city_col: str = "cit
     return current.drop("_next")
 
 
-def extract_offices(
-    spark: SparkSession, source_dir: str, as_of: dt.datetime | None = LATEST_EXTRACT
-) -> DataFrame:
+def stage_offices(sites: DataFrame, places: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Offices (sites with a parent) with address, name and four geography names."""
-    sites = source_snapshot(spark, source_dir, "sites", as_of).filter(
-        F.col("parent_site").isNotNull()
-    )
-    places = read_source(spark, source_dir, "places")
-    named = office_geography(sites, places)
+    named = office_geography(sites.filter(F.col("parent_site").isNotNull()), places)
     return named.select(
+        *by,
         F.col("site_id").alias("office_id"),
         text_or_unknown("company_address").alias("address"),
         text_or_unknown("company_name").alias("name"),
@@ -195,6 +204,15 @@ def extract_offices(
     )
 
 
+def extract_offices(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime | None = LATEST_EXTRACT
+) -> DataFrame:
+    """Offices as of an instant, with geography names in language 1."""
+    return stage_offices(
+        source_snapshot(spark, source_dir, "sites", as_of), read_source(spark, source_dir, "places")
+    )
+
+
 def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order origins exactly as stored."""
     return read_source(spark, source_dir, "order_sources").select("source_id", "description")
