@@ -33,8 +33,8 @@ from cuspide.functions.cleaning import (
     is_billable,
     whole_quantity,
 )
-from cuspide.operators.audit import IntegrityError, require_empty
-from cuspide.operators.generators import period_dim, piece_face_sector_dim
+from cuspide.operators.audit import require_empty
+from cuspide.operators.generators import period_dim
 from cuspide.operators.keys import assign_surrogate_keys, max_key
 from cuspide.operators.lookups import midnight
 from cuspide.plans.extracts import line_professional_counts, order_context
@@ -118,14 +118,9 @@ def net_invoiced_lines(
     )
 
 
-def audit_fact_required_values(
-    spark: SparkSession, source_dir: str, window: tuple[dt.date, dt.date] = SHIPPED_WINDOW
-) -> DataFrame:
-    """Billable lines whose amount or quantity would break the fact table's rules."""
-    lines = read_source(spark, source_dir, "order_lines").filter(
-        is_billable() & F.col("service_date").between(F.lit(window[0]), F.lit(window[1]))
-    )
-    joined = lines.join(live_deductions(spark, source_dir), "line_id", "left")
+def required_value_problems(lines: DataFrame, deductions: DataFrame) -> DataFrame:
+    """(line, problem) pairs for lines whose amount or quantity break the fact rules."""
+    joined = lines.join(deductions, "line_id", "left")
     net = F.round(F.col("medical_amount") - F.coalesce("deducted", F.lit(0)), 2)
     rounded_qty = F.round("quantity", 0)
     problems = F.array(
@@ -136,8 +131,19 @@ def audit_fact_required_values(
             (rounded_qty < F.lit(-(2**31))) | (rounded_qty > F.lit(2**31 - 1)), F.lit("quantity_overflow")
         ),
     )
-    found = joined.select("line_id", F.explode(F.array_compact(problems)).alias("problem"))
-    return found
+    return joined.select("line_id", F.explode(F.array_compact(problems)).alias("problem"))
+
+
+def _in_window(lines: DataFrame, window: tuple[dt.date, dt.date]) -> DataFrame:
+    return lines.filter(is_billable() & F.col("service_date").between(F.lit(window[0]), F.lit(window[1])))
+
+
+def audit_fact_required_values(
+    spark: SparkSession, source_dir: str, window: tuple[dt.date, dt.date] = SHIPPED_WINDOW
+) -> DataFrame:
+    """Billable lines whose amount or quantity would break the fact table's rules."""
+    lines = _in_window(read_source(spark, source_dir, "order_lines"), window)
+    return required_value_problems(lines, live_deductions(spark, source_dir))
 
 
 def late_lines_for_backfill(
@@ -172,20 +178,23 @@ WHERE state IN (3, 4, 5, 7, 8, 10, 11) AND service_date IS NOT NULL
 
 
 def staged_fact_rows(
-    spark: SparkSession, source_dir: str, window: tuple[dt.date, dt.date]
+    spark: SparkSession,
+    source_dir: str,
+    window: tuple[dt.date, dt.date],
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Billable lines of the window at fact grain, with natural keys and measures.
 
-    Unlike a strict extract, lines whose procedure code is unknown are kept so
-    the code lookup can report them.
+    ``lines`` defaults to the whole order-line table; a stream passes its
+    micro-batch.  Unlike a strict extract, lines whose procedure code is
+    unknown are kept so the code lookup can report them.
     """
     from cuspide.functions.tooth import tooth_location
 
-    lines = read_source(spark, source_dir, "order_lines").filter(
-        is_billable() & F.col("service_date").between(F.lit(window[0]), F.lit(window[1]))
-    )
+    source = lines if lines is not None else read_source(spark, source_dir, "order_lines")
     keyed = (
-        lines.join(line_professional_counts(spark, source_dir), "line_id")
+        _in_window(source, window)
+        .join(line_professional_counts(spark, source_dir), "line_id")
         .join(live_deductions(spark, source_dir), "line_id", "left")
         .join(order_context(spark, source_dir), "order_id")
     )
@@ -303,39 +312,40 @@ class FactLoadMetrics:
     already_loaded: int
 
 
-def load_facts(
+def load_lines(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse,
+    lines: DataFrame,
     window: tuple[dt.date, dt.date] = SHIPPED_WINDOW,
+    batch_name: str | None = None,
     commit: bool = True,
 ) -> FactLoadMetrics:
-    """Insert-only load of a service-date window into the fact table.
+    """Insert-only load of the given order lines that fall in a service-date window.
 
     Lines already in the table (by line id) are skipped, so a rerun on
     unchanged data adds nothing and a rerun after a stop completes the table.
-    A NULL amount or quantity among the new lines fails the load before
-    anything is written.  Rejected rows are written to ``quarantine`` with
-    their reason.  ``commit=False`` writes the batch without committing it,
-    as a load stopped before its commit would.
+    A NULL amount or quantity, or a value too large for the fact columns,
+    among the window's lines fails the load before anything is written.
+    Rejected rows go to ``quarantine`` with their reason.  ``batch_name``
+    makes the load idempotent: a batch already committed under that name is
+    not loaded again.  ``commit=False`` writes the batch without committing
+    it, as a load stopped before its commit would.
     """
+    if batch_name is not None and batch_name in warehouse.fact_batches():
+        return FactLoadMetrics(window[0], window[1], 0, 0, 0, 0)
     require_empty(
-        audit_fact_required_values(spark, source_dir, window),
+        required_value_problems(_in_window(lines, window), live_deductions(spark, source_dir)),
         "billable lines break the fact table's not-null or precision rules; nothing was written",
     )
-    staged = staged_fact_rows(spark, source_dir, window)
+    staged = staged_fact_rows(spark, source_dir, window, lines)
     loaded_ids = warehouse.read_facts().select("benefit_order_detail_id").distinct()
     fresh = staged.join(loaded_ids, "benefit_order_detail_id", "left_anti")
     keyed = key_fact_rows(fresh, warehouse).persist(StorageLevel.MEMORY_AND_DISK)
     counts = keyed.agg(
         F.count_if(F.col("reason").isNull() & (F.col("piece_face_sector_id") != INVALID_ID)).alias("valid"),
         F.count_if(F.col("reason").isNull() & (F.col("piece_face_sector_id") == INVALID_ID)).alias("invalid"),
-        F.count_if(F.col("reason").isNull() & (F.col("invoiced_amount").isNull() | F.col("quantity").isNull())).alias(
-            "missing"
-        ),
     ).first()
-    if counts["missing"]:
-        raise IntegrityError("a new fact has no amount or quantity; nothing was written")
     rejected = (
         keyed.filter(F.col("reason").isNotNull())
         .select(F.col("benefit_order_detail_id").alias("line_id"), "professional_id", "reason")
@@ -349,13 +359,25 @@ def load_facts(
         start_after=max_key(warehouse.read_facts(), "benefit_order_detail_fact_id"),
     )
     warehouse.write_quarantine(rejected)
-    warehouse.append_facts(with_ids, commit=commit)
+    warehouse.append_facts(with_ids, batch=batch_name, commit=commit)
     n_rejected = rejected.count()
     already = staged.join(loaded_ids, "benefit_order_detail_id", "left_semi").count()
     keyed.unpersist()
     return FactLoadMetrics(window[0], window[1], counts["valid"], counts["invalid"], n_rejected, already)
 
 
+def load_facts(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse,
+    window: tuple[dt.date, dt.date] = SHIPPED_WINDOW,
+    commit: bool = True,
+) -> FactLoadMetrics:
+    """Load a service-date window of the order-line table (see ``load_lines``)."""
+    lines = read_source(spark, source_dir, "order_lines")
+    return load_lines(spark, source_dir, warehouse, lines, window, commit=commit)
+
+
 def _loaded_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Warehouse:
     from cuspide.plans.dimensions import _warehouse, refresh_all_dimensions
 

@@ -124,14 +124,21 @@ class Warehouse:
         return facts.filter(F.col("load_batch").isin(*batches)).select(*columns(FACT))
 
     def append_facts(
-        self, rows: DataFrame, partitions: int | None = None, commit: bool = True
+        self,
+        rows: DataFrame,
+        partitions: int | None = None,
+        commit: bool = True,
+        batch: str | None = None,
     ) -> tuple[str, int]:
         """Append one batch of facts and commit it; returns (batch id, rows).
 
         With ``commit=False`` the batch is written but never recorded, which
         is what a load stopped between its write and its commit leaves behind.
+        A named batch that is already committed is not written again.
         """
-        batch = uuid.uuid4().hex[:12]
+        if batch is not None and batch in self.fact_batches():
+            return batch, 0
+        batch = batch or uuid.uuid4().hex[:12]
         path = f"{self.fact_path}/load_batch={batch}"
         n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         key = SURROGATE_KEYS[FACT]
@@ -140,7 +147,8 @@ class Warehouse:
         (
             rows.select(*columns(FACT))
             .repartitionByRange(n, "period_dim_id", key)
-            .write.partitionBy("period_dim_id")
+            .write.mode("overwrite")
+            .partitionBy("period_dim_id")
             .parquet(path)
         )
         schema = T.StructType([f for f in WAREHOUSE[FACT].fields if f.name != "period_dim_id"])
