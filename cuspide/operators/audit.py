@@ -38,6 +38,23 @@ def require_empty(rows: DataFrame, what: str) -> None:
         raise IntegrityError(what)
 
 
-def require_valid_dimension(table: DataFrame, key: str, name: str) -> None:
-    require_empty(null_rows(table), f"{name}: NULL in a required column")
-    require_empty(duplicate_keys(table, key), f"{name}: duplicate surrogate key")
+def require_valid_dimension(table: DataFrame, key: str, name: str) -> int:
+    """Fail on a NULL anywhere or a repeated surrogate key; returns the row count.
+
+    One job: rows are grouped by key (a partial aggregate), then the groups
+    are summed.
+    """
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in table.columns])
+    per_key = table.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(any_null).alias("nulls")
+    )
+    stats = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.count_if(F.col("n") > 1).alias("repeated"),
+        F.coalesce(F.sum("nulls"), F.lit(0)).alias("nulls"),
+    ).first()
+    if stats["nulls"]:
+        raise IntegrityError(f"{name}: NULL in a required column")
+    if stats["repeated"]:
+        raise IntegrityError(f"{name}: duplicate surrogate key")
+    return int(stats["rows"])

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuspide.functions.cleaning import FIRST_VERSION_FROM, OPEN_VERSION_TO
-from cuspide.operators.keys import assign_surrogate_keys, max_key
+from cuspide.operators.keys import assign_surrogate_keys
 from cuspide.sources.schemas import WAREHOUSE, columns
 from cuspide.sources.tables import ts_literal
 
@@ -155,19 +155,21 @@ def merge_dimension(
             ts_literal(OPEN_VERSION_TO).alias("timestamp_to"),
         ]
     fresh = labelled.filter(F.col("_action").isin(NEW, VERSION)).select(*fresh_cols)
+    # One pass over the previous snapshot: its greatest key and which sentinels it holds.
+    probe = current.agg(
+        F.max(spec.surrogate).alias("top"),
+        *[F.count_if(F.col(spec.surrogate) == s).alias(f"s{i}") for i, s in enumerate(sentinel_ids)],
+    ).first()
     if stats["new"] + stats["versioned"]:
         keyed = assign_surrogate_keys(
-            fresh, spec.surrogate, [spec.key], start_after=max_key(current, spec.surrogate)
+            fresh, spec.surrogate, [spec.key], start_after=max(int(probe["top"] or 0), 0)
         )
     else:
         keyed = fresh.withColumn(spec.surrogate, F.lit(None).cast("long"))
     fresh_rows = keyed.select(*out_cols)
 
     kept_sentinels = current.filter(F.col(spec.surrogate).isin(*sentinel_ids)) if sentinel_ids else None
-    missing = [row for row in spec.sentinels]
-    if kept_sentinels is not None:
-        present = {r[0] for r in kept_sentinels.select(spec.surrogate).collect()}
-        missing = [row for row in spec.sentinels if row[0] not in present]
+    missing = [row for i, row in enumerate(spec.sentinels) if not probe[f"s{i}"]]
     parts = [existing, fresh_rows]
     if closed_rows is not None:
         parts.append(closed_rows.select(*out_cols))

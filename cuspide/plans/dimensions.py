@@ -141,13 +141,14 @@ def refresh_dimension(
     require_unique_keys(frozen, spec.key, table)
     current = warehouse.read(table)
     result = merge_dimension(current, frozen, spec, run_ts)
-    if result.new == 0 and result.updated == 0 and result.versioned == 0 and not current.isEmpty():
-        total = current.count()
+    previous = warehouse.current_path(table)
+    if result.new == 0 and result.updated == 0 and result.versioned == 0 and previous is not None:
+        total = warehouse.size(previous)
     else:
         path = warehouse.publish(
             table, result.rows, check=lambda rows: require_valid_dimension(rows, spec.surrogate, table)
         )
-        total = warehouse.spark.read.parquet(path).count()
+        total = warehouse.size(path)
     return LoadMetrics(table, result.new, result.updated, result.versioned, total)
 
 
@@ -169,7 +170,7 @@ def load_generated(warehouse: Warehouse, table: str) -> LoadMetrics:
     """Fill a generated dimension only when it is empty; a filled one is left alone."""
     spark = warehouse.spark
     if not warehouse.is_empty(table):
-        return LoadMetrics(table, 0, 0, 0, warehouse.read(table).count())
+        return LoadMetrics(table, 0, 0, 0, warehouse.size(warehouse.current_path(table)))
     rows = {
         "time_dim": lambda: generators.time_dim(spark),
         "age_dim": lambda: generators.age_dim(spark),
@@ -177,8 +178,8 @@ def load_generated(warehouse: Warehouse, table: str) -> LoadMetrics:
     }[table]()
     key = SURROGATE_KEYS[table]
     path = warehouse.publish(table, rows, check=lambda r: require_valid_dimension(r, key, table))
-    written = spark.read.parquet(path)
-    return LoadMetrics(table, written.filter(F.col(key) > 0).count(), 0, 0, written.count())
+    members = spark.read.parquet(path).filter(F.col(key) > 0).count()
+    return LoadMetrics(table, members, 0, 0, warehouse.size(path))
 
 
 def _warehouse(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:

@@ -52,6 +52,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._manifest_rows: list | None = None
+        self._sizes: dict[str, int] = {}
 
     # -- manifest -------------------------------------------------------
     @property
@@ -59,20 +61,23 @@ class Warehouse:
         return f"{self.root}/_manifest"
 
     def _entries(self, table: str) -> list:
-        try:
-            manifest = self.spark.read.schema(_MANIFEST).parquet(self._manifest_path)
-        except Exception:
-            return []
-        return (
-            manifest.filter(F.col("table_name") == table)
-            .orderBy("written_at")
-            .collect()
-        )
+        # The manifest is a few rows per load; it is read once and then kept
+        # in step with this writer's own records (one writer per root).
+        if self._manifest_rows is None:
+            try:
+                manifest = self.spark.read.schema(_MANIFEST).parquet(self._manifest_path)
+                self._manifest_rows = [tuple(r) for r in manifest.collect()]
+            except Exception:
+                self._manifest_rows = []
+        rows = sorted((r for r in self._manifest_rows if r[0] == table), key=lambda r: r[4])
+        return [dict(zip(_MANIFEST.fieldNames(), r)) for r in rows]
 
     def _record(self, table: str, path: str, batch: str | None, rows: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         entry = self.spark.createDataFrame([(table, path, batch, rows, now)], _MANIFEST)
         entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
+        self._entries(table)
+        self._manifest_rows.append((table, path, batch, rows, now))
 
     # -- dimensions -----------------------------------------------------
     def current_path(self, table: str) -> str | None:
@@ -95,11 +100,19 @@ class Warehouse:
         path = f"{self.root}/{table}/snapshot-{uuid.uuid4().hex[:12]}"
         rows.select(*columns(table)).write.parquet(path)
         written = self.spark.read.schema(WAREHOUSE[table]).parquet(path)
-        if check is not None:
-            check(written)
-        self._record(table, path, None, written.count())
+        count = check(written) if check is not None else None
+        if count is None:
+            count = written.count()
+        self._record(table, path, None, count)
+        self._sizes[path] = count
         return path
 
+    def size(self, path: str) -> int:
+        """Row count of a snapshot this warehouse published (counted when written)."""
+        if path not in self._sizes:
+            self._sizes[path] = self.spark.read.parquet(path).count()
+        return self._sizes[path]
+
     def is_empty(self, table: str) -> bool:
         return self.current_path(table) is None or self.read(table).isEmpty()
 
