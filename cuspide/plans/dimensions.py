@@ -1,8 +1,9 @@
 """Dimension loads of the dental warehouse.
 
 Six dimensions are sourced (extract, then merge) and three are generated
-(loaded once, when empty).  A load stages its extract, freezes it with a
-reliable checkpoint, refuses duplicate staged keys, merges, and publishes the
+(loaded once, when empty).  A load stages its extract, freezes it (the
+sources are immutable files, so a persisted extract recomputes to the same
+rows), refuses duplicate staged keys, merges, and publishes the
 new snapshot only after the not-null and unique-key checks pass on what was
 written.  Each load returns its counts.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from cuspide.operators.audit import require_empty, require_valid_dimension
 from cuspide.operators.scd import DimensionSpec, merge_dimension, require_unique_keys
 from cuspide.plans import extracts
 from cuspide.session import new_path
-from cuspide.sources.schemas import SURROGATE_KEYS
+from cuspide.sources.schemas import BATCH_KEYS, SURROGATE_KEYS
 from cuspide.sources.tables import (
     EARLY_EXTRACT,
     LATEST_EXTRACT,
@@ -92,6 +94,8 @@ SPECS: dict[str, DimensionSpec] = {
     ),
 }
 
+BATCH_TABLES = tuple(BATCH_KEYS)
+
 # Which batch tables each sourced extract reads.
 _BATCH_INPUTS = {
     "health_entity_dim": ["entities", "health_plans"],
@@ -137,7 +141,9 @@ def refresh_dimension(
 ) -> LoadMetrics:
     """Merge a staged extract into the current snapshot and publish the result."""
     spec = SPECS[table]
-    frozen = staged.checkpoint(eager=True)
+    # The sources are immutable files, so a recomputed partition equals the
+    # lost one: persisting (materialized once here) freezes the extract.
+    frozen = staged.persist(StorageLevel.MEMORY_AND_DISK)
     require_unique_keys(frozen, spec.key, table)
     current = warehouse.read(table)
     result = merge_dimension(current, frozen, spec, run_ts)
@@ -149,6 +155,7 @@ def refresh_dimension(
             table, result.rows, check=lambda rows: require_valid_dimension(rows, spec.surrogate, table)
         )
         total = warehouse.size(path)
+    frozen.unpersist()
     return LoadMetrics(table, result.new, result.updated, result.versioned, total)
 
 
@@ -160,7 +167,9 @@ def load_sourced(
     as_of: dt.datetime | None,
     run_ts: dt.datetime | None,
 ) -> LoadMetrics:
-    require_consistent_batches(spark, source_dir, _BATCH_INPUTS[table])
+    unchecked = [n for n in _BATCH_INPUTS[table] if (source_dir, n) not in warehouse.validated]
+    require_consistent_batches(spark, source_dir, unchecked)
+    warehouse.validated.update((source_dir, n) for n in unchecked)
     staged = staged_extract(spark, source_dir, table, as_of)
     versioned = SPECS[table].versioned
     return refresh_dimension(warehouse, table, staged, run_ts if versioned else None)
@@ -325,10 +334,22 @@ _METRICS_SCHEMA = "dimension string, rows_new long, rows_updated long, rows_vers
 def refresh_all_dimensions(
     spark: SparkSession, source_dir: str, warehouse: Warehouse, as_of: dt.datetime = LATEST_EXTRACT
 ) -> list[LoadMetrics]:
-    """Load all nine dimensions as of ``as_of`` (also the run instant), one after another."""
-    metrics = [load_sourced(spark, source_dir, warehouse, t, as_of, as_of) for t in SOURCED]
-    metrics += [load_generated(warehouse, t) for t in GENERATED]
-    return metrics
+    """Load all nine dimensions as of ``as_of`` (also the run instant).
+
+    The loads are independent (each reads sources and writes its own
+    table), so they are submitted as concurrent Spark jobs from driver
+    threads; each load stays all or nothing on its own, and the first
+    failure is raised after the others finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    require_consistent_batches(spark, source_dir, list(BATCH_TABLES))
+    warehouse.validated.update((source_dir, n) for n in BATCH_TABLES)
+    jobs = [lambda t=t: load_sourced(spark, source_dir, warehouse, t, as_of, as_of) for t in SOURCED]
+    jobs += [lambda t=t: load_generated(warehouse, t) for t in GENERATED]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
 
 
 def load_all_dimensions(

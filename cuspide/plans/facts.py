@@ -339,8 +339,11 @@ def load_lines(
         "billable lines break the fact table's not-null or precision rules; nothing was written",
     )
     staged = staged_fact_rows(spark, source_dir, window, lines)
-    loaded_ids = warehouse.read_facts().select("benefit_order_detail_id").distinct()
-    fresh = staged.join(loaded_ids, "benefit_order_detail_id", "left_anti")
+    loaded_ids = (
+        warehouse.read_facts().select("benefit_order_detail_id").distinct().withColumn("_loaded", F.lit(True))
+    )
+    tagged = staged.join(loaded_ids, "benefit_order_detail_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = tagged.filter(F.col("_loaded").isNull()).drop("_loaded")
     keyed = key_fact_rows(fresh, warehouse).persist(StorageLevel.MEMORY_AND_DISK)
     counts = keyed.agg(
         F.count_if(F.col("reason").isNull() & (F.col("piece_face_sector_id") != INVALID_ID)).alias("valid"),
@@ -361,8 +364,9 @@ def load_lines(
     warehouse.write_quarantine(rejected)
     warehouse.append_facts(with_ids, batch=batch_name, commit=commit)
     n_rejected = rejected.count()
-    already = staged.join(loaded_ids, "benefit_order_detail_id", "left_semi").count()
+    already = tagged.filter(F.col("_loaded")).count()
     keyed.unpersist()
+    tagged.unpersist()
     return FactLoadMetrics(window[0], window[1], counts["valid"], counts["invalid"], n_rejected, already)
 
 

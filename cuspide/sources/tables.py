@@ -85,10 +85,18 @@ def batch_conflicts(batches: DataFrame, key: str, ts_col: str = "extracted_at")
 
 def require_consistent_batches(spark: SparkSession, source_dir: str, names: list[str]) -> None:
     """Fail when any of the named batch tables has an ambiguous batch."""
-    for name in names:
-        bad = batch_conflicts(read_source(spark, source_dir, name), BATCH_KEYS[name])
-        if not bad.isEmpty():
-            raise ValueError(f"{name}: a key carries two different rows in one batch")
+    if not names:
+        return
+    checks = [
+        batch_conflicts(read_source(spark, source_dir, n), BATCH_KEYS[n]).select(F.lit(n).alias("table_name"))
+        for n in names
+    ]
+    union = checks[0]
+    for c in checks[1:]:
+        union = union.unionByName(c)
+    bad = [r[0] for r in union.distinct().collect()]
+    if bad:
+        raise ValueError(f"{', '.join(sorted(bad))}: a key carries two different rows in one batch")
 
 
 def batch_instants(spark: SparkSession, source_dir: str, names: list[str]) -> list[dt.datetime]:

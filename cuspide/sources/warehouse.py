@@ -17,6 +17,7 @@ One writer at a time is assumed per warehouse root.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._manifest_rows: list | None = None
         self._sizes: dict[str, int] = {}
+        self._lock = threading.RLock()
+        # Batch tables already checked for ambiguous batches in this run.
+        self.validated: set[tuple[str, str]] = set()
 
     # -- manifest -------------------------------------------------------
     @property
@@ -63,21 +67,23 @@ class Warehouse:
     def _entries(self, table: str) -> list:
         # The manifest is a few rows per load; it is read once and then kept
         # in step with this writer's own records (one writer per root).
-        if self._manifest_rows is None:
-            try:
-                manifest = self.spark.read.schema(_MANIFEST).parquet(self._manifest_path)
-                self._manifest_rows = [tuple(r) for r in manifest.collect()]
-            except Exception:
-                self._manifest_rows = []
-        rows = sorted((r for r in self._manifest_rows if r[0] == table), key=lambda r: r[4])
+        with self._lock:
+            if self._manifest_rows is None:
+                try:
+                    manifest = self.spark.read.schema(_MANIFEST).parquet(self._manifest_path)
+                    self._manifest_rows = [tuple(r) for r in manifest.collect()]
+                except Exception:
+                    self._manifest_rows = []
+            rows = sorted((r for r in self._manifest_rows if r[0] == table), key=lambda r: r[4])
         return [dict(zip(_MANIFEST.fieldNames(), r)) for r in rows]
 
     def _record(self, table: str, path: str, batch: str | None, rows: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         entry = self.spark.createDataFrame([(table, path, batch, rows, now)], _MANIFEST)
-        entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
-        self._entries(table)
-        self._manifest_rows.append((table, path, batch, rows, now))
+        with self._lock:
+            entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
+            self._entries(table)
+            self._manifest_rows.append((table, path, batch, rows, now))
 
     # -- dimensions -----------------------------------------------------
     def current_path(self, table: str) -> str | None:
