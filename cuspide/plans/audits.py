@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cuspide.functions.cleaning import is_billable
 from cuspide.operators.audit import duplicate_keys, null_rows
 from cuspide.sources.schemas import BATCH_KEYS, SURROGATE_KEYS
+from cuspide.plans.facts import TOOTH_LOCATIONS_SQL
 from cuspide.sources.tables import batch_conflicts, read_source
 
 # References between source tables: (child table, column, parent table, column).
@@ -232,3 +233,36 @@ def check_warehouse_keys(spark: SparkSession, source_dir: str, warehouse_dir: st
     wh = _loaded_warehouse(spark, source_dir, warehouse_dir)
     load_facts(spark, source_dir, wh)
     return warehouse_key_checks(wh)
+
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}.{column} -> {parent}.{parent_col}' AS reference,
+       CAST(count(*) FILTER (WHERE v IS NOT NULL AND p IS NULL) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT v) FILTER (WHERE v IS NOT NULL AND p IS NULL) AS BIGINT) AS orphan_values,
+       CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS null_rows
+FROM (SELECT c.{column} AS v, k.p FROM {child} c
+      LEFT JOIN (SELECT DISTINCT {parent_col} AS p FROM {parent}) k ON k.p = c.{column})"""
+    for child, column, parent, parent_col in REFERENCES
+)
+
+RESENT_BATCH_ROWS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS source_table, r.extracted_at, r.rows, d.distinct_rows, r.keys,
+       r.rows - d.distinct_rows AS repeated_rows
+FROM (SELECT extracted_at, count(*) AS rows, count(DISTINCT {key}) AS keys FROM {name} GROUP BY 1) r
+JOIN (SELECT extracted_at, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {name}) GROUP BY 1) d
+USING (extracted_at)"""
+    for name, key in BATCH_KEYS.items()
+)
+
+AMBIGUOUS_BATCH_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS source_table, {key} AS key_value, extracted_at, count(*) AS variants
+FROM (SELECT DISTINCT * FROM {name}) GROUP BY {key}, extracted_at HAVING count(*) > 1"""
+    for name, key in BATCH_KEYS.items()
+)
+
+INVALID_TOOTH_ENTRIES_SQL = f"""
+WITH t AS ({TOOTH_LOCATIONS_SQL})
+SELECT tooth_piece, tooth_face, tooth_sector, piece, faces, sector, count(*) AS lines,
+       count(*) FILTER (WHERE state IN (3, 4, 5, 7, 8, 10, 11)) AS billable_lines
+FROM t WHERE NOT valid GROUP BY ALL
+"""

@@ -29,6 +29,7 @@ from cuspide.functions.tooth import NO_FACES, tooth_location
 from cuspide.operators.generators import piece_face_sector_dim
 from cuspide.plans.lines import billed_lines, money_total, order_insurers, order_patients
 from cuspide.sources.tables import read_source, source_snapshot
+from cuspide.plans.facts import TOOTH_LOCATIONS_SQL
 
 # Common DuckDB prologue: live re-invoicing per line and the netted billed lines.
 _NET_LINES_SQL = """
@@ -540,3 +541,48 @@ SELECT a.insurer_id, a.period, a.net_amount, p.net_amount AS previous_net,
 FROM per_period a LEFT JOIN per_period p
   ON p.insurer_id = a.insurer_id AND p.period + INTERVAL 1 MONTH = a.period
 """
+
+
+NET_BY_AGE_BAND_SQL = f"""
+WITH {_NET_LINES_SQL},
+e AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER
+        (PARTITION BY entity_id ORDER BY extracted_at DESC) AS _rn FROM entities) WHERE _rn = 1),
+aged AS (
+  SELECT b.net, c.patient_id, CAST(date_part('year', age(b.service_date, e.birth_date)) AS INTEGER) AS years
+  FROM billed b LEFT JOIN benefit_orders o USING (order_id)
+  LEFT JOIN coverages c ON c.coverage_id = o.coverage_id LEFT JOIN e ON e.entity_id = c.patient_id),
+banded AS (SELECT net, patient_id, CASE WHEN years IS NULL OR years > 100 THEN -1 ELSE years END AS age FROM aged)
+SELECT CASE WHEN age = -1 THEN -1 ELSE age // 10 + 1 END AS range_10,
+       CASE WHEN age = -1 THEN 'Desconocido'
+            ELSE CAST(age // 10 * 10 AS VARCHAR) || '-' || CAST(age // 10 * 10 + 9 AS VARCHAR) END AS range_10_name,
+       CASE WHEN age = -1 THEN 'Desconocido' WHEN age >= 65 THEN 'Tercera Edad' WHEN age >= 20 THEN 'Adultez'
+            WHEN age >= 13 THEN 'Adolescencia' ELSE 'Niñez' END AS life_stage_name,
+       CAST(sum(net) AS DECIMAL(20, 2)) AS net_amount, count(*) AS lines, count(DISTINCT patient_id) AS patients
+FROM banded WHERE age >= -1 GROUP BY ALL
+"""
+
+NET_BY_TOOTH_SECTOR_SQL = f"""
+WITH {_NET_LINES_SQL}, t AS ({TOOTH_LOCATIONS_SQL})
+SELECT CASE WHEN t.valid THEN t.piece ELSE 'Inválido' END AS piece,
+       CASE WHEN t.valid THEN t.sector ELSE 'Inválido' END AS sector,
+       count(*) AS lines, CAST(sum(b.net) AS DECIMAL(20, 2)) AS net_amount,
+       count(*) FILTER (WHERE t.faces <> 'Sin caras') AS with_faces
+FROM billed b JOIN t USING (line_id) GROUP BY ALL
+"""
+
+OFFICE_PARETO_SQL = f"""
+WITH {_NET_LINES_SQL},
+per AS (
+  SELECT coalesce(o.site_id, -1) AS office_id, CAST(sum(b.net) AS DECIMAL(20, 2)) AS net_amount
+  FROM billed b LEFT JOIN benefit_orders o USING (order_id) GROUP BY 1),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY net_amount DESC, office_id) AS rank,
+         sum(net_amount) OVER (ORDER BY net_amount DESC, office_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run,
+         sum(net_amount) OVER () AS total
+  FROM per)
+SELECT office_id, CAST(rank AS INTEGER) AS rank, net_amount,
+       CAST(run AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share,
+       CAST(run - net_amount AS DOUBLE) / CAST(total AS DOUBLE) < 0.8 AS core
+FROM ranked
+"""

@@ -388,3 +388,58 @@ __all__ = [
     "load_all_dimensions",
     "refresh_all_dimensions",
 ]
+
+
+_CALENDAR_DAYS_SQL = """
+SELECT CAST(d AS DATE) AS date, date_diff('day', DATE '2019-11-30', CAST(d AS DATE)) AS time_dim_id
+FROM range(DATE '2019-12-01', DATE '2051-01-01', INTERVAL 1 DAY) r(d)
+"""
+_MONTHS_SQL = ("['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Septiembre',"
+               " 'Octubre', 'Noviembre', 'Diciembre']")
+_WEEKDAYS_SQL = "['Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado', 'Domingo']"
+_SEASONS_SQL = "['Verano', 'Otoño', 'Invierno', 'Primavera']"
+_ORDINALS_SQL = "['1er.', '2do.', '3er.', '4to.', '5to.', '6to.']"
+
+CALENDAR_SQL = f"""
+WITH c AS (
+  SELECT *, month(date) AS m, weekofyear(date) AS w, weekofyear(date_trunc('month', date)) AS w1,
+         isodow(date) AS wd, CAST(ceil(month(date) / 4) AS INTEGER) AS q4,
+         CAST(ceil(month(date) / 3) AS INTEGER) AS q3, CAST(ceil(month(date) / 2) AS INTEGER) AS q2
+  FROM ({_CALENDAR_DAYS_SQL})),
+d AS (SELECT *, CASE WHEN w < w1 THEN w + 1 ELSE w - w1 + 1 END AS wom FROM c)
+SELECT time_dim_id, date, strftime(date, '%d/%m/%Y') AS date_name, year(date) AS year,
+       q4 AS four_month_period, {_ORDINALS_SQL}[q4] || ' Cuatrimestre' AS four_month_period_name,
+       q3 AS three_month_period, {_ORDINALS_SQL}[q3] || ' Trimestre' AS three_month_period_name,
+       q2 AS two_month_period,
+       CASE WHEN q2 = 1 THEN '1er. Bimestre' ELSE {_ORDINALS_SQL}[q2] || ' bimestre' END AS two_month_period_name,
+       day(date) AS day, m AS month, {_MONTHS_SQL}[m] AS month_name, wd AS weekday,
+       {_WEEKDAYS_SQL}[wd] AS weekday_name, {_SEASONS_SQL}[(m % 12) // 3 + 1] AS season_name,
+       'Dia Laborable' AS type_day, wom AS week_of_the_month,
+       'Semana ' || wom || ' del mes' AS week_of_the_month_name, w AS week_of_the_year,
+       'Semana ' || w || ' del año' AS week_of_the_year_name, (m % 12) // 3 + 1 AS season
+FROM d
+UNION ALL
+SELECT -1, DATE '1900-01-01', 'Desconocido', -1, -1, 'Desconocido', -1, 'Desconocido', -1, 'Desconocido', -1, -1,
+       'Desconocido', -1, 'Desconocido', 'Desconocido', 'Desconocido', -1, 'Desconocido', -1, 'Desconocido', -1
+"""
+
+BILLING_MONTHS_SQL = f"""
+SELECT -1 AS period_dim_id, DATE '1900-01-01' AS period_date, -1 AS year, -1 AS month,
+       'Desconocido' AS month_name, '01/1900' AS period_name
+UNION ALL
+SELECT min(time_dim_id), min(date), year(date), month(date), {_MONTHS_SQL}[month(date)],
+       strftime(min(date), '%m/%Y')
+FROM ({_CALENDAR_DAYS_SQL}) GROUP BY year(date), month(date)
+"""
+
+AGE_BANDS_SQL = """
+SELECT -1 AS age_dim_id, -1 AS age, -1 AS range_5, 'Desconocido' AS range_5_name, -1 AS range_10,
+       'Desconocido' AS range_10_name, 'Desconocido' AS life_stage_name, -1 AS life_stage
+UNION ALL
+SELECT a + 1, a, a // 5 + 1, CAST(a // 5 * 5 AS VARCHAR) || '-' || CAST(a // 5 * 5 + 4 AS VARCHAR),
+       a // 10 + 1, CAST(a // 10 * 10 AS VARCHAR) || '-' || CAST(a // 10 * 10 + 9 AS VARCHAR),
+       CASE WHEN a >= 65 THEN 'Tercera Edad' WHEN a >= 20 THEN 'Adultez' WHEN a >= 13 THEN 'Adolescencia'
+            ELSE 'Niñez' END,
+       CASE WHEN a >= 65 THEN 4 WHEN a >= 20 THEN 3 WHEN a >= 13 THEN 2 ELSE 1 END
+FROM range(0, 101) r(a)
+"""

@@ -25,7 +25,7 @@ from cuspide.functions.cleaning import (
 )
 from cuspide.functions.tooth import tooth_location
 from cuspide.plans.lines import live_deductions
-from cuspide.sources.tables import LATEST_EXTRACT, read_source, source_snapshot
+from cuspide.sources.tables import LATEST_EXTRACT, read_source, snapshot_sql, source_snapshot
 
 PATIENT, PROFESSIONAL, INSURER = 2, 3, 6
 
@@ -301,3 +301,73 @@ def extract_order_details(
         "source_id",
         F.coalesce("period", F.lit(dt.date(1900, 1, 1))).alias("period_date"),
     )
+
+
+_AT = "2025-12-31 23:00:00"
+
+def staged_patients_sql(at: str) -> str:
+    """DuckDB text of the staged patients as of an instant (``YYYY-MM-DD HH:MM:SS`` UTC)."""
+    return f"""
+SELECT entity_id AS patient_id, coalesce(trim(first_name), 'Desconocido') AS first_name,
+       coalesce(trim(last_name), 'Desconocido') AS last_name,
+       coalesce(trim(first_name || ' ' || last_name), 'Desconocido') AS full_name,
+       CASE WHEN trim(gender) = 'M' THEN 'Masculino' ELSE 'Femenino' END AS gender, site
+FROM {snapshot_sql("entities", at)} WHERE entity_type = 2
+"""
+
+
+STAGED_PATIENTS_SQL = staged_patients_sql(_AT)
+
+STAGED_PROFESSIONALS_SQL = f"""
+SELECT entity_id AS professional_id, coalesce(trim(first_name), 'Desconocido') AS first_name,
+       coalesce(trim(last_name), 'Desconocido') AS last_name,
+       coalesce(trim(first_name || ' ' || last_name), 'Desconocido') AS full_name,
+       CASE WHEN trim(gender) = 'M' THEN 'Masculino' ELSE 'Femenino' END AS gender,
+       coalesce(worker_enrollment, 'Desconocido') AS license_number,
+       coalesce(enrollment_type, 'Desconocido') AS license_type, site
+FROM {snapshot_sql("entities", _AT)} WHERE entity_type = 3
+"""
+
+STAGED_SOURCES_SQL = "SELECT source_id, description FROM order_sources"
+
+STAGED_HEALTH_PLANS_SQL = f"""
+SELECT e.entity_id AS health_entity_id, coalesce(trim(e.commercial_name), 'Desconocido') AS commercial_name,
+       coalesce(trim(e.external_id), 'Desconocido') AS code,
+       coalesce(p.class_name, 'Desconocido') AS invoicing_type,
+       CASE WHEN upper(translate(trim(p.name), 'áéíóúÁÉÍÓÚ', 'aeiouAEIOU')) = 'UNICO' THEN 'ÚNICO'
+            ELSE p.name END AS plan,
+       e.site, p.plan_id
+FROM {snapshot_sql("health_plans", _AT)} p
+JOIN {snapshot_sql("entities", _AT)} e ON e.entity_id = p.health_entity AND e.entity_type = 6
+WHERE p.class_id IS NOT NULL
+"""
+
+STAGED_OFFICES_SQL = f"""
+WITH s AS {snapshot_sql("sites", _AT)},
+c AS (SELECT * FROM places WHERE level = 'city'),
+d AS (SELECT * FROM places WHERE level = 'department'),
+pr AS (SELECT * FROM places WHERE level = 'province'),
+co AS (SELECT * FROM places WHERE level = 'country')
+SELECT s.site_id AS office_id, coalesce(s.company_address, 'Desconocido') AS address,
+       coalesce(s.company_name, 'Desconocido') AS name,
+       CASE WHEN c.place_id IS NULL THEN 'Desconocido' ELSE coalesce(c.name_es, 'Desconocido') END AS city,
+       CASE WHEN d.place_id IS NULL THEN 'Desconocido' ELSE coalesce(d.name_es, 'Desconocido') END AS department,
+       CASE WHEN pr.place_id IS NULL THEN 'Desconocido' ELSE coalesce(pr.name_es, 'Desconocido') END AS province,
+       CASE WHEN co.place_id IS NULL THEN 'Desconocido' ELSE coalesce(co.name_es, 'Desconocido') END AS country,
+       s.parent_site AS site
+FROM s LEFT JOIN c ON c.place_id = s.city LEFT JOIN d ON d.place_id = c.parent_id
+LEFT JOIN pr ON pr.place_id = d.parent_id LEFT JOIN co ON co.place_id = pr.parent_id
+WHERE s.parent_site IS NOT NULL
+"""
+
+STAGED_NOMENCLATORS_SQL = f"""
+WITH cat AS (SELECT chapter_id, arg_min_null(category_name, category_id) AS category_name
+             FROM chapter_categories GROUP BY chapter_id)
+SELECT n.nomenclator_id, n.description, n.code, n.chapter_id AS chapter, n.chapter_name,
+       coalesce(cat.category_name, 'Desconocido') AS category,
+       coalesce(trim(e.commercial_name), 'Desconocido') AS health_entity, e.site
+FROM {snapshot_sql("nomenclators", _AT)} n
+JOIN {snapshot_sql("entities", _AT)} e ON e.entity_id = n.health_entity AND e.deleted IS NULL
+LEFT JOIN cat ON cat.chapter_id = n.chapter_id
+WHERE n.chapter_id IS NOT NULL
+"""

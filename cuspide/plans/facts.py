@@ -456,3 +456,93 @@ def fact_load_rerun_after_stop(
         "duplicate fact ids after rerun",
     )
     return facts
+
+
+_BILLABLE_SQL = "state IN (3, 4, 5, 7, 8, 10, 11)"
+_WINDOW_SQL = "service_date BETWEEN DATE '2000-01-01' AND DATE '2026-01-01'"
+
+
+def _alias_sql(x: str) -> str:
+    return (
+        f"CASE {x} WHEN 'DS' THEN 'SD' WHEN 'AS' THEN 'SA' WHEN 'SM' THEN 'SA' WHEN 'MS' THEN 'SA'"
+        f" WHEN 'IS' THEN 'SI' WHEN 'DI' THEN 'ID' WHEN 'AI' THEN 'IA' WHEN 'IM' THEN 'IA'"
+        f" WHEN 'MI' THEN 'IA' ELSE {x} END"
+    )
+
+
+_SECTOR_NUMBER_SQL = "(regexp_full_match(p, '[0-9]+') AND TRY_CAST(p AS INTEGER) BETWEEN 1 AND 6)"
+
+# DuckDB text of every order line's tooth location, with ``valid`` and the line's state.
+TOOTH_LOCATIONS_SQL = f"""
+WITH raw AS (
+  SELECT line_id, state, tooth_piece, tooth_face, tooth_sector,
+         trim(tooth_piece) AS p, trim(tooth_face) AS f, trim(tooth_sector) AS s
+  FROM order_lines),
+located AS (
+  SELECT *,
+    CASE WHEN p IS NULL OR p = '' THEN 'Sin pieza'
+         WHEN regexp_full_match(p, '[A-Za-z]+') THEN 'Sin pieza'
+         WHEN {_SECTOR_NUMBER_SQL} THEN 'Sin pieza' ELSE p END AS piece,
+    CASE WHEN f IS NULL OR f = '' THEN 'Sin caras'
+         ELSE array_to_string(list_sort(list_distinct(string_split(f, ''))), '') END AS faces,
+    CASE WHEN {_SECTOR_NUMBER_SQL} THEN
+           CASE p WHEN '1' THEN 'SD' WHEN '2' THEN 'SA' WHEN '3' THEN 'SI' WHEN '4' THEN 'ID'
+                  WHEN '5' THEN 'IA' WHEN '6' THEN 'II' ELSE 'Sin sector' END
+         WHEN regexp_full_match(p, '[A-Za-z]+') THEN {_alias_sql("p")}
+         WHEN p <> '' THEN 'Sin sector'
+         WHEN s IS NULL OR s = '' THEN 'Sin sector'
+         ELSE {_alias_sql("s")} END AS sector
+  FROM raw)
+SELECT *,
+  (piece = 'Sin pieza' AND faces = 'Sin caras' AND sector IN ('Sin sector', 'SA', 'SD', 'SI', 'IA', 'ID', 'II'))
+  OR (regexp_full_match(piece, '[1-4][1-8]|[5-8][1-5]|99') AND sector = 'Sin sector'
+      AND (faces = 'Sin caras' OR regexp_full_match(faces, '[DILMOPV]+'))) AS valid
+FROM located
+"""
+
+NORMALIZED_TOOTH_LOCATION_SQL = f"""
+WITH t AS ({TOOTH_LOCATIONS_SQL})
+SELECT line_id, piece, faces, sector, valid FROM t
+"""
+
+PATIENT_AGE_AT_SERVICE_SQL = f"""
+WITH e AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER
+             (PARTITION BY entity_id ORDER BY extracted_at DESC) AS _rn FROM entities) WHERE _rn = 1),
+a AS (
+  SELECT l.line_id, CAST(date_part('year', age(l.service_date, e.birth_date)) AS INTEGER) AS years
+  FROM order_lines l LEFT JOIN benefit_orders o USING (order_id)
+  LEFT JOIN coverages c ON c.coverage_id = o.coverage_id
+  LEFT JOIN e ON e.entity_id = c.patient_id
+  WHERE l.{_BILLABLE_SQL} AND l.service_date IS NOT NULL)
+SELECT line_id, CASE WHEN years IS NULL OR years > 100 THEN -1 ELSE years END AS age FROM a
+"""
+
+NET_INVOICED_LINES_SQL = f"""
+WITH live AS (
+  SELECT line_id, sum(amount) AS deducted FROM reinvoicing_requests
+  WHERE nulled = false AND amount IS NOT NULL GROUP BY line_id),
+links AS (
+  SELECT line_id, coalesce(professional_id, -1) AS professional_id, count(*) AS m
+  FROM line_professionals GROUP BY ALL)
+SELECT l.line_id, k.professional_id,
+       CAST(round(l.medical_amount - k.m * coalesce(r.deducted, 0), 2) AS DECIMAL(10, 2)) AS net_amount,
+       CAST(round(l.quantity, 0) AS INTEGER) AS quantity
+FROM order_lines l JOIN links k USING (line_id) LEFT JOIN live r USING (line_id)
+WHERE l.{_BILLABLE_SQL} AND l.{_WINDOW_SQL}
+"""
+
+FACT_REQUIRED_VALUE_PROBLEMS_SQL = f"""
+WITH live AS (
+  SELECT line_id, sum(amount) AS deducted FROM reinvoicing_requests
+  WHERE nulled = false AND amount IS NOT NULL GROUP BY line_id),
+checked AS (
+  SELECT l.line_id, [
+    CASE WHEN l.medical_amount IS NULL THEN 'amount_null' END,
+    CASE WHEN l.quantity IS NULL THEN 'quantity_null' END,
+    CASE WHEN abs(round(l.medical_amount - coalesce(r.deducted, 0), 2)) >= 100000000 THEN 'amount_overflow' END,
+    CASE WHEN round(l.quantity, 0) < -2147483648 OR round(l.quantity, 0) > 2147483647
+         THEN 'quantity_overflow' END] AS problems
+  FROM order_lines l LEFT JOIN live r USING (line_id)
+  WHERE l.{_BILLABLE_SQL} AND l.{_WINDOW_SQL})
+SELECT line_id, problem FROM (SELECT line_id, unnest(problems) AS problem FROM checked) WHERE problem IS NOT NULL
+"""

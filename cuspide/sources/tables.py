@@ -114,3 +114,13 @@ def batch_instants(spark: SparkSession, source_dir: str, names: list[str]) -> li
     rows = union.distinct().orderBy("us").collect()
     epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
     return [epoch + dt.timedelta(microseconds=r[0]) for r in rows]
+
+
+def snapshot_sql(table: str, as_of: str | None) -> str:
+    """DuckDB text of a table's snapshot: each key's row with the greatest extracted_at not after ``as_of``."""
+    where = f"WHERE extracted_at <= TIMESTAMPTZ '{as_of}+00'" if as_of else ""
+    return (
+        f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY {BATCH_KEYS[table]} ORDER BY extracted_at DESC) AS _rn FROM {table} {where}) "
+        f"WHERE _rn = 1)"
+    )

@@ -342,6 +342,67 @@ def stream_fact_load(
     return wh.read_facts()
 
 
+_BILLABLE = "state IN (3, 4, 5, 7, 8, 10, 11)"
+
+STREAM_OFFICE_MONTH_TOTALS_SQL = f"""
+SELECT coalesce(o.site_id, -1) AS office_id, date_trunc('month', l.service_date)::DATE AS month,
+       count(*) AS lines, CAST(sum(l.medical_amount) AS DECIMAL(28, 4)) AS gross,
+       max(l.recorded_at) AS last_recorded_at
+FROM order_lines l LEFT JOIN benefit_orders o USING (order_id)
+WHERE l.{_BILLABLE} AND l.service_date IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_LATE_LINE_ALERTS_SQL = f"""
+SELECT line_id, order_id, service_date, recorded_at,
+       CAST(CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) - service_date AS INTEGER) AS lag_days
+FROM order_lines
+WHERE {_BILLABLE} AND service_date IS NOT NULL
+  AND CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) - service_date > 30
+"""
+
+STREAM_REINVOICING_TOTALS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM reinvoicing_requests)
+SELECT line_id, count(*) AS requests,
+       CAST(coalesce(sum(amount) FILTER (WHERE nulled = false), 0) AS DECIMAL(28, 4)) AS live,
+       CAST(coalesce(sum(amount) FILTER (WHERE nulled = true), 0) AS DECIMAL(28, 4)) AS cancelled,
+       count(*) FILTER (WHERE nulled IS NULL) AS undecided
+FROM r GROUP BY line_id
+"""
+
+STREAM_LINK_COPIES_SQL = "SELECT line_id, professional_id, count(*) AS copies FROM line_professionals GROUP BY ALL"
+
+STREAM_PATIENT_DIMENSION_SQL = """
+WITH ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY entity_id ORDER BY extracted_at DESC) AS newest,
+            row_number() OVER (PARTITION BY entity_id ORDER BY extracted_at ASC) AS oldest
+  FROM entities),
+latest AS (SELECT * FROM ordered WHERE newest = 1),
+first_seen AS (SELECT entity_id, site FROM ordered WHERE oldest = 1)
+SELECT l.entity_id AS patient_id, coalesce(trim(l.first_name), 'Desconocido') AS first_name,
+       coalesce(trim(l.last_name), 'Desconocido') AS last_name,
+       coalesce(trim(l.first_name || ' ' || l.last_name), 'Desconocido') AS full_name,
+       CASE WHEN trim(l.gender) = 'M' THEN 'Masculino' ELSE 'Femenino' END AS gender, f.site
+FROM latest l JOIN first_seen f USING (entity_id) WHERE l.entity_type = 2
+"""
+
+STREAM_LINE_PROBLEMS_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id AS known_order FROM benefit_orders),
+n AS (SELECT DISTINCT nomenclator_id AS known_code FROM nomenclators),
+checked AS (
+  SELECT l.line_id, [
+    CASE WHEN l.order_id IS NULL OR o.known_order IS NULL THEN 'order_unknown' END,
+    CASE WHEN l.nomenclator_id IS NULL OR n.known_code IS NULL THEN 'code_unknown' END,
+    CASE WHEN l.state IS NULL OR l.state NOT BETWEEN 1 AND 12 THEN 'state_unknown' END,
+    CASE WHEN l.service_date IS NULL THEN 'date_null' END,
+    CASE WHEN CAST(l.recorded_at AT TIME ZONE 'UTC' AS DATE) < l.service_date THEN 'recorded_before_service' END,
+    CASE WHEN l.{_BILLABLE} AND (l.medical_amount IS NULL OR l.quantity IS NULL) THEN 'amount_null' END,
+    CASE WHEN l.medical_amount < 0 THEN 'amount_negative' END,
+    CASE WHEN l.quantity <= 0 THEN 'quantity_not_positive' END] AS problems
+  FROM order_lines l LEFT JOIN o ON o.known_order = l.order_id LEFT JOIN n ON n.known_code = l.nomenclator_id)
+SELECT line_id, reason FROM (SELECT line_id, unnest(problems) AS reason FROM checked) WHERE reason IS NOT NULL
+"""
+
+
 __all__ = [
     "stream_billing_by_office_month",
     "stream_daily_billing_with_watermark",
