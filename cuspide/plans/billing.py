@@ -405,6 +405,10 @@ FROM ranked WHERE rank <= 5
 """
 
 
+# Hash buckets of the first top-k phase.
+TOP_K_BUCKETS = 64
+
+
 def top_professionals_per_month(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` professionals by net amount in each service month."""
     links = (
@@ -417,9 +421,15 @@ def top_professionals_per_month(spark: SparkSession, source_dir: str, top: int =
     per_prof = lines.groupBy(month_start("service_date").alias("month"), "professional_id").agg(
         money_total("net").alias("net_amount"), F.count(F.lit(1)).alias("lines")
     )
-    order = Window.partitionBy("month").orderBy(F.desc("net_amount"), F.asc("professional_id"))
-    ranked = per_prof.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
-    return ranked.select("month", "rank", "professional_id", "net_amount", "lines")
+    # Two-phase top-k: the best ``top`` of each (month, professional bucket) first, so the
+    # final ranking of a month sees at most ``top`` x buckets rows however many professionals work.
+    order = [F.desc("net_amount"), F.asc("professional_id")]
+    bucketed = per_prof.withColumn("_b", F.pmod(F.xxhash64("professional_id"), F.lit(TOP_K_BUCKETS)))
+    local = bucketed.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("month", "_b").orderBy(*order))
+    ).filter(F.col("_r") <= top)
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(*order)))
+    return ranked.filter(F.col("rank") <= top).select("month", "rank", "professional_id", "net_amount", "lines")
 
 
 TOP_PROFESSIONALS_PER_MONTH_SQL = f"""

@@ -373,12 +373,20 @@ def dimension_change_counts(
     latest: dt.datetime = LATEST_EXTRACT,
 ) -> DataFrame:
     """Overwritten, versioned and new members per sourced dimension in a refresh after a first load."""
+    from concurrent.futures import ThreadPoolExecutor
+
     wh = _warehouse(spark, warehouse_dir)
-    rows = []
-    for table in SOURCED:
+    require_consistent_batches(spark, source_dir, list(BATCH_TABLES))
+    wh.validated.update((source_dir, n) for n in BATCH_TABLES)
+
+    def two_runs(table: str):
         load_sourced(spark, source_dir, wh, table, early, early)
         second = load_sourced(spark, source_dir, wh, table, latest, latest)
-        rows.append((table, second.updated, second.versioned, second.new))
+        return (table, second.updated, second.versioned, second.new)
+
+    # Each dimension's two runs are independent of the other dimensions'.
+    with ThreadPoolExecutor(max_workers=len(SOURCED)) as pool:
+        rows = list(pool.map(two_runs, SOURCED))
     return spark.createDataFrame(rows, "dimension string, updated long, versioned long, new long")
 
 
