@@ -85,9 +85,10 @@ class KeyedTable:
             return []
 
     def current(self, schema: T.StructType | None = None) -> DataFrame | None:
+        """The latest committed snapshot; empty (with ``schema``) or None before the first batch."""
         done = self._committed()
         if not done:
-            return None
+            return self.spark.createDataFrame([], schema) if schema is not None else None
         return self.spark.read.parquet(done[-1]["path"])
 
     def upsert(self, batch: DataFrame, batch_id: int, transform=None) -> None:
@@ -134,7 +135,7 @@ def stream_billing_by_office_month(
     )
     sink = KeyedTable(spark, table_dir, ["office_id", "month"])
     _run(totals.writeStream.outputMode("update").foreachBatch(sink.upsert), checkpoint)
-    return sink.current()
+    return sink.current(totals.schema)
 
 
 def stream_late_line_alerts(
@@ -168,7 +169,7 @@ def stream_reinvoicing_netting(
     )
     sink = KeyedTable(spark, table_dir, ["line_id"])
     _run(totals.writeStream.outputMode("update").foreachBatch(sink.upsert), checkpoint)
-    return sink.current()
+    return sink.current(totals.schema)
 
 
 def stream_dedup_line_professionals(
@@ -181,7 +182,7 @@ def stream_dedup_line_professionals(
     pairs = links.groupBy("line_id", "professional_id").agg(F.count(F.lit(1)).alias("copies"))
     sink = KeyedTable(spark, table_dir, ["line_id", "professional_id"])
     _run(pairs.writeStream.outputMode("update").foreachBatch(sink.upsert), checkpoint)
-    return sink.current()
+    return sink.current(pairs.schema)
 
 
 def stream_patient_upserts(
@@ -228,7 +229,7 @@ def stream_patient_upserts(
         checkpoint,
     )
     return (
-        sink.current()
+        sink.current(staged.schema.add("patient_dim_id", T.LongType()))
         .filter(F.col("entity_type") == 2)
         .select("patient_id", "first_name", "last_name", "full_name", "gender", "site")
     )
