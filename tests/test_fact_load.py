@@ -211,3 +211,25 @@ def test_net_invoiced_lines_matches_fact_grain(spark, scratch):
     assert rows[(1005, 10)]["net_amount"] == Decimal("80.00")
     assert rows[(1011, -1)]["quantity"] == 1
     assert not any(k[0] in (1006, 1007, 1008, 1009) for k in rows)
+
+
+def test_star_report_adds_up_the_facts(spark, loaded):
+    from collections import defaultdict
+
+    from cuspide.plans.refresh import star_billing_by_period
+
+    _, wh, _ = loaded
+    facts = wh.read_facts().collect()
+    plans = {r["health_entity_dim_id"]: r["health_entity_id"] for r in wh.read("health_entity_dim").collect()}
+    expected = defaultdict(lambda: [Decimal("0"), 0, 0])
+    for f in facts:
+        key = (f["period_dim_id"], plans[f["health_entity_dim_id"]])
+        expected[key][0] += f["invoiced_amount"]
+        expected[key][1] += f["quantity"]
+        expected[key][2] += 1
+    got = {(r["period"], r["insurer_id"]): (r["net_amount"], r["quantity"], r["facts"])
+           for r in star_billing_by_period(wh).collect()}
+    assert sum(v[2] for v in got.values()) == len(facts)
+    march = {k[1]: v for k, v in got.items() if k[0] == PERIOD}
+    assert march[500][2] == sum(v[2] for k, v in expected.items() if k[0] == 1553 and k[1] == 500)
+    assert march[500][0] == sum(v[0] for k, v in expected.items() if k[0] == 1553 and k[1] == 500)
