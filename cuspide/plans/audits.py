@@ -193,15 +193,65 @@ FACT_REFERENCES = (
 )
 
 
+def fact_key_audit(facts: DataFrame, dimensions: dict[str, DataFrame], fact_key: str) -> DataFrame:
+    """Duplicate fact ids, rows with a NULL, and dangling keys per dimension, in one pass over the facts.
+
+    Each fact row is unpivoted into (column, value) pairs for its id and its
+    ten keys, plus a marker when any column is NULL; one aggregate counts the
+    pairs, and only the distinct key values meet the dimensions' surrogate
+    keys (a small union) in an anti-join.
+    """
+    spark = facts.sparkSession
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in facts.columns])
+    pairs = [F.struct(F.lit(fact_key).alias("column"), F.col(fact_key).cast("long").alias("value"))]
+    pairs += [F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("value")) for c, _ in FACT_REFERENCES]
+    pairs.append(
+        F.struct(F.lit("null_value").alias("column"), F.when(any_null, F.lit(1)).cast("long").alias("value"))
+    )
+    counts = (
+        facts.select(F.explode(F.array(*pairs)).alias("p"))
+        .groupBy(F.col("p.column").alias("column"), F.col("p.value").alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .persist()
+    )
+    keys = reduce(
+        DataFrame.unionByName,
+        [
+            dimensions[dim].select(F.lit(column).alias("column"), F.col(key).cast("long").alias("value"))
+            for column, (dim, key) in ((c, d) for c, d in _reference_keys())
+        ],
+    )
+    fk_columns = [c for c, _ in FACT_REFERENCES]
+    dangling = counts.filter(F.col("column").isin(*fk_columns)).join(keys, ["column", "value"], "left_anti")
+    parts = [
+        counts.filter((F.col("column") == fact_key) & (F.col("n") > 1))
+        .agg(F.count(F.lit(1)).alias("offending_rows"))
+        .select(F.lit("duplicate_key").alias("check_name"), "offending_rows"),
+        counts.filter((F.col("column") == "null_value") & F.col("value").isNotNull())
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("offending_rows"))
+        .select(F.lit("null_value").alias("check_name"), "offending_rows"),
+    ]
+    per_column = dangling.groupBy("column").agg(F.sum("n").cast("long").alias("offending_rows"))
+    expected = spark.createDataFrame([(c, f"missing_{d}") for c, d in FACT_REFERENCES], "column string, check_name string")
+    parts.append(
+        expected.join(per_column, "column", "left").select(
+            "check_name", F.coalesce("offending_rows", F.lit(0)).cast("long").alias("offending_rows")
+        )
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _reference_keys():
+    keys = dict(SURROGATE_KEYS, period_dim="period_dim_id")
+    return [(column, (dim, keys[dim])) for column, dim in FACT_REFERENCES]
+
+
 def warehouse_key_checks(warehouse) -> DataFrame:
     """Duplicate surrogate keys, NULL rows and dangling fact keys of every warehouse table."""
-    from cuspide.operators.audit import missing_references
     from cuspide.operators.generators import period_dim
     from cuspide.sources.warehouse import FACT
 
-    spark = warehouse.spark
     tables = {t: warehouse.read(t) for t in SURROGATE_KEYS if t != FACT}
-    tables[FACT] = warehouse.read_facts()
     tables["period_dim"] = period_dim(tables["time_dim"])
     keys = dict(SURROGATE_KEYS, period_dim="period_dim_id")
     parts = []
@@ -214,15 +264,8 @@ def warehouse_key_checks(warehouse) -> DataFrame:
             null_rows(rows).agg(F.count(F.lit(1)).alias("offending_rows"))
             .select(F.lit(table).alias("table_name"), F.lit("null_value").alias("check_name"), "offending_rows")
         )
-    facts = tables[FACT]
-    for column, dim in FACT_REFERENCES:
-        # Count fact rows per key value first; dimensions are then joined per value.
-        per_value = facts.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-        missing = missing_references(per_value, column, tables[dim], keys[dim])
-        parts.append(
-            missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("offending_rows"))
-            .select(F.lit(FACT).alias("table_name"), F.lit(f"missing_{dim}").alias("check_name"), "offending_rows")
-        )
+    fact_checks = fact_key_audit(warehouse.read_facts(), tables, SURROGATE_KEYS[FACT])
+    parts.append(fact_checks.select(F.lit(FACT).alias("table_name"), "check_name", "offending_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 

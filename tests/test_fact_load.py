@@ -233,3 +233,24 @@ def test_star_report_adds_up_the_facts(spark, loaded):
     march = {k[1]: v for k, v in got.items() if k[0] == PERIOD}
     assert march[500][2] == sum(v[2] for k, v in expected.items() if k[0] == 1553 and k[1] == 500)
     assert march[500][0] == sum(v[0] for k, v in expected.items() if k[0] == 1553 and k[1] == 500)
+
+
+def test_key_audit_finds_broken_keys(spark, loaded):
+    from pyspark.sql import functions as F
+
+    from cuspide.operators.generators import period_dim
+    from cuspide.plans.audits import fact_key_audit, warehouse_key_checks
+
+    _, wh, _ = loaded
+    assert all(r["offending_rows"] == 0 for r in warehouse_key_checks(wh).collect())
+    facts = wh.read_facts()
+    tables = {t: wh.read(t) for t in D.SOURCED + D.GENERATED}
+    tables["period_dim"] = period_dim(tables["time_dim"])
+    one = facts.filter("benefit_order_detail_id = 1000")
+    broken = facts.unionByName(one.withColumn("patient_dim_id", F.lit(424242))).unionByName(
+        one.withColumn("quantity", F.lit(None).cast("int"))
+    )
+    found = {r["check_name"]: r["offending_rows"] for r in
+             fact_key_audit(broken, tables, "benefit_order_detail_fact_id").collect()}
+    assert found["duplicate_key"] == 1 and found["missing_patient_dim"] == 1 and found["null_value"] == 1
+    assert found["missing_office_dim"] == 0
