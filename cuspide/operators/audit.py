@@ -23,12 +23,6 @@ def duplicate_keys(table: DataFrame, key: str) -> DataFrame:
     return table.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
 
 
-def missing_references(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows whose ``column`` value has no row in the parent."""
-    keys = parent.select(F.col(parent_key).alias("_ref")).distinct()
-    return child.join(keys, child[column] == keys["_ref"], "left_anti")
-
-
 class IntegrityError(ValueError):
     pass
 

@@ -11,28 +11,19 @@ shuffled join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def point_in_time(
-    rows: DataFrame,
-    dim: DataFrame,
-    row_key: str,
-    dim_key: str,
-    moment: Column,
-    select: list[Column],
-    how: str = "inner",
-    half_open: bool = False,
-) -> DataFrame:
-    """Join each row to the dimension version valid at ``moment``.
+def valid_at(moment: Column, valid_from: Column, valid_to: Column, half_open: bool = False) -> Column:
+    """Whether a version is valid at ``moment``.
 
     Bounds are closed at both ends, so a change at exactly the moment
-    matches two versions; ``half_open`` makes the end exclusive.
+    matches two versions; ``half_open`` makes the end exclusive.  Used as the
+    residual condition of an equi-join on the natural key.
     """
-    end_test = moment < dim["timestamp_to"] if half_open else moment <= dim["timestamp_to"]
-    cond = (rows[row_key] == dim[dim_key]) & (dim["timestamp_from"] <= moment) & end_test
-    return rows.join(dim, cond, how).select(*select)
+    end_test = moment < valid_to if half_open else moment <= valid_to
+    return (valid_from <= moment) & end_test
 
 
 def midnight(d: str | Column) -> Column:

@@ -60,10 +60,6 @@ class MergeResult:
     versioned: int
 
 
-def empty_dimension(spark, spec: DimensionSpec) -> DataFrame:
-    return spark.createDataFrame([], WAREHOUSE[spec.table])
-
-
 def _changed(cols: tuple[str, ...]) -> Column:
     if not cols:
         return F.lit(False)

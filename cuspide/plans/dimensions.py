@@ -21,7 +21,6 @@ from cuspide.functions.cleaning import (
     FIRST_VERSION_FROM,
     OPEN_VERSION_TO,
     UNKNOWN,
-    SHIPPED_WINDOW,
 )
 from cuspide.operators import generators
 from cuspide.operators.audit import require_empty, require_valid_dimension
@@ -390,12 +389,6 @@ def dimension_change_counts(
     return spark.createDataFrame(rows, "dimension string, updated long, versioned long, new long")
 
 
-__all__ = [
-    "SPECS",
-    "SHIPPED_WINDOW",
-    "load_all_dimensions",
-    "refresh_all_dimensions",
-]
 
 
 _CALENDAR_DAYS_SQL = """

@@ -36,7 +36,7 @@ from cuspide.functions.cleaning import (
 from cuspide.operators.audit import require_empty
 from cuspide.operators.generators import period_dim
 from cuspide.operators.keys import assign_surrogate_keys, max_key
-from cuspide.operators.lookups import midnight
+from cuspide.operators.lookups import midnight, valid_at
 from cuspide.plans.extracts import line_professional_counts, order_context
 from cuspide.plans.lines import live_deductions
 from cuspide.sources.schemas import columns
@@ -238,8 +238,7 @@ def _versioned_lookup(rows: DataFrame, dim: DataFrame, key: str, dim_key: str, s
         F.col(dim_key).alias("_k"), F.col(surrogate).alias("_sk"), F.col("timestamp_from").alias("_f"),
         F.col("timestamp_to").alias("_t"),
     )
-    moment = midnight("date")
-    cond = (F.col(key) == F.col("_k")) & (F.col("_f") <= moment) & (moment <= F.col("_t"))
+    cond = (F.col(key) == F.col("_k")) & valid_at(midnight("date"), F.col("_f"), F.col("_t"))
     return rows.join(versions, cond, "left").withColumn(out, F.col("_sk")).drop("_k", "_sk", "_f", "_t")
 
 
