@@ -2,12 +2,13 @@
 
 Distinct counts use HyperLogLog++ and quantiles use Spark's mergeable
 quantile summaries: both aggregate partially on each task and merge small
-sketches, so a hot group never has to sit whole in one task.
+sketches, so a hot group never has to sit whole in one task.  Exact medians
+are computed from counts of distinct values (``median_from_counts``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuspide.functions.cleaning import month_start
@@ -63,29 +64,68 @@ def approx_heavy_procedures(spark: SparkSession, source_dir: str, share: float =
     )
 
 
+def median_from_counts(counts: DataFrame, group: str, value: str, weight: str) -> DataFrame:
+    """Exact median per group from (group, value, count) rows: the mean of the two middle values.
+
+    Works on distinct values, not rows: a running sum of counts over each
+    group's values in order (a sort that can spill) locates the two middle
+    ranks.
+    """
+    ordered = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select(
+        group,
+        value,
+        weight,
+        F.sum(weight).over(ordered).alias("_through"),
+        F.sum(weight).over(Window.partitionBy(group)).alias("_n"),
+    )
+    low = F.floor((F.col("_n") + 1) / 2)
+    high = F.floor(F.col("_n") / 2) + 1
+
+    def holds(rank):
+        return (F.col("_through") - F.col(weight) < rank) & (rank <= F.col("_through"))
+
+    middle = ranked.filter(holds(low) | holds(high)).select(
+        group,
+        "_n",
+        F.when(holds(low), F.col(value)).alias("_lo"),
+        F.when(holds(high), F.col(value)).alias("_hi"),
+    )
+    return middle.groupBy(group).agg(
+        F.first("_n").alias("n"), ((F.max("_lo") + F.max("_hi")) / 2).alias("median")
+    )
+
+
 def amount_outliers_by_procedure(
     spark: SparkSession, source_dir: str, min_lines: int = 20, threshold: float = 5.0
 ) -> DataFrame:
     """Billed lines whose gross amount is far from their code's median, by a MAD score.
 
-    Medians are exact (``median`` merges per-task value counts), so a code's
-    buffer grows with its distinct amounts, not with its lines.
+    Medians are exact and are computed from counts per (code, amount) and per
+    (code, deviation), so a code that carries a large share of the lines is
+    handled as its distinct amounts, never as its rows in one task.
     """
     lines = billed_lines(spark, source_dir, with_net=False).select(
         "line_id", "nomenclator_id", "medical_amount", F.col("medical_amount").cast("double").alias("x")
     )
+    amounts = lines.groupBy("nomenclator_id", "x").agg(F.count(F.lit(1)).alias("c"))
     centers = (
-        lines.groupBy("nomenclator_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.median("x").alias("median_amount"))
+        median_from_counts(amounts, "nomenclator_id", "x", "c")
         .filter(F.col("n") >= min_lines)
+        .select("nomenclator_id", F.col("median").alias("median_amount"))
+    )
+    deviations = (
+        amounts.join(centers, "nomenclator_id")
+        .groupBy("nomenclator_id", F.abs(F.col("x") - F.col("median_amount")).alias("d"))
+        .agg(F.sum("c").alias("c"))
     )
-    scored = lines.join(centers, "nomenclator_id")
-    spreads = scored.groupBy("nomenclator_id").agg(
-        F.median(F.abs(F.col("x") - F.col("median_amount"))).alias("mad")
+    spreads = median_from_counts(deviations, "nomenclator_id", "d", "c").select(
+        "nomenclator_id", F.col("median").alias("mad")
     )
-    flagged = scored.join(spreads, "nomenclator_id").filter(F.col("mad") > 0)
+    stats = centers.join(spreads, "nomenclator_id").filter(F.col("mad") > 0)
+    scored = lines.join(stats, "nomenclator_id")
     score = (F.col("x") - F.col("median_amount")) / (F.lit(MAD_TO_SIGMA) * F.col("mad"))
-    return flagged.select(
+    return scored.select(
         "line_id", "nomenclator_id", "medical_amount", "median_amount", score.alias("score")
     ).filter(F.abs(F.col("score")) > threshold)
 

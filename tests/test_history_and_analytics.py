@@ -116,3 +116,17 @@ def test_duplicate_patient_candidates(spark, scratch):
     pairs = {(r["patient_a"], r["patient_b"]): r["folded_name"] for r in
              analytics.duplicate_patient_candidates(spark, folder).collect()}
     assert pairs == {(1, 2): "jose perez", (1, 3): "jose perez"}
+
+
+def test_median_from_counts_matches_brute_force(spark):
+    import random
+    import statistics
+
+    rng = random.Random(3)
+    values = {g: [rng.choice([1.0, 2.0, 2.0, 3.5, 7.0, 7.0, 9.0, -1.0]) for _ in range(rng.randint(1, 40))]
+              for g in range(30)}
+    rows = [(g, v) for g, vs in values.items() for v in vs]
+    counts = spark.createDataFrame(rows, "g long, v double").groupBy("g", "v").count()
+    got = {r["g"]: (r["n"], r["median"]) for r in approximate.median_from_counts(counts, "g", "v", "count").collect()}
+    for g, vs in values.items():
+        assert got[g] == (len(vs), statistics.median(vs))
