@@ -233,17 +233,24 @@ def _member_lookup(rows: DataFrame, dim: DataFrame, key: str, dim_key: str, surr
     return joined.withColumn(out, value).drop("_salted", "_k", "_sk")
 
 
-def _versioned_lookup(rows: DataFrame, dim: DataFrame, key: str, dim_key: str, surrogate: str, out: str) -> DataFrame:
+def _versioned_lookup(
+    rows: DataFrame, dim: DataFrame, key: str, dim_key: str, surrogate: str, out: str, half_open: bool = False
+) -> DataFrame:
     versions = dim.select(
         F.col(dim_key).alias("_k"), F.col(surrogate).alias("_sk"), F.col("timestamp_from").alias("_f"),
         F.col("timestamp_to").alias("_t"),
     )
-    cond = (F.col(key) == F.col("_k")) & valid_at(midnight("date"), F.col("_f"), F.col("_t"))
+    cond = (F.col(key) == F.col("_k")) & valid_at(midnight("date"), F.col("_f"), F.col("_t"), half_open)
     return rows.join(versions, cond, "left").withColumn(out, F.col("_sk")).drop("_k", "_sk", "_f", "_t")
 
 
-def key_fact_rows(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Resolve the ten surrogate keys; ``reason`` names the first lookup that failed."""
+def key_fact_rows(staged: DataFrame, warehouse: Warehouse, half_open: bool = False) -> DataFrame:
+    """Resolve the ten surrogate keys; ``reason`` names the first lookup that failed.
+
+    Versions are matched at the start of the service date with closed bounds,
+    so a version change at exactly midnight binds the line to both versions;
+    ``half_open`` makes version ends exclusive, which binds it to the new one.
+    """
     time = warehouse.read("time_dim")
     periods = period_dim(time).select("year", "month", "period_dim_id")
     ages = warehouse.read("age_dim").select(F.col("age").alias("patient_age"), "age_dim_id")
@@ -263,14 +270,14 @@ def key_fact_rows(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     keyed = _versioned_lookup(
         keyed, warehouse.read("nomenclator_dim"), "nomenclator_id", "nomenclator_id", "nomenclator_dim_id",
-        "nomenclator_dim_id",
+        "nomenclator_dim_id", half_open,
     )
     keyed = _versioned_lookup(
         keyed, warehouse.read("health_entity_dim"), "plan_id", "plan_id", "health_entity_dim_id",
-        "health_entity_dim_id",
+        "health_entity_dim_id", half_open,
     )
     keyed = _versioned_lookup(
-        keyed, warehouse.read("office_dim"), "office_id", "office_id", "office_dim_id", "office_dim_id"
+        keyed, warehouse.read("office_dim"), "office_id", "office_id", "office_dim_id", "office_dim_id", half_open
     )
     keyed = _member_lookup(keyed, warehouse.read("patient_dim"), "patient_id", "patient_id", "patient_dim_id", "patient_dim_id")
     keyed = _member_lookup(
@@ -319,6 +326,7 @@ def load_lines(
     window: tuple[dt.date, dt.date] = SHIPPED_WINDOW,
     batch_name: str | None = None,
     commit: bool = True,
+    half_open: bool = False,
 ) -> FactLoadMetrics:
     """Insert-only load of the given order lines that fall in a service-date window.
 
@@ -329,7 +337,8 @@ def load_lines(
     Rejected rows go to ``quarantine`` with their reason.  ``batch_name``
     makes the load idempotent: a batch already committed under that name is
     not loaded again.  ``commit=False`` writes the batch without committing
-    it, as a load stopped before its commit would.
+    it, as a load stopped before its commit would.  ``half_open`` makes
+    version ends exclusive in the point-in-time lookups.
     """
     if batch_name is not None and batch_name in warehouse.fact_batches():
         return FactLoadMetrics(window[0], window[1], 0, 0, 0, 0)
@@ -343,7 +352,7 @@ def load_lines(
     )
     tagged = staged.join(loaded_ids, "benefit_order_detail_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
     fresh = tagged.filter(F.col("_loaded").isNull()).drop("_loaded")
-    keyed = key_fact_rows(fresh, warehouse).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = key_fact_rows(fresh, warehouse, half_open).persist(StorageLevel.MEMORY_AND_DISK)
     counts = keyed.agg(
         F.count_if(F.col("reason").isNull() & (F.col("piece_face_sector_id") != INVALID_ID)).alias("valid"),
         F.count_if(F.col("reason").isNull() & (F.col("piece_face_sector_id") == INVALID_ID)).alias("invalid"),
@@ -375,10 +384,11 @@ def load_facts(
     warehouse: Warehouse,
     window: tuple[dt.date, dt.date] = SHIPPED_WINDOW,
     commit: bool = True,
+    half_open: bool = False,
 ) -> FactLoadMetrics:
     """Load a service-date window of the order-line table (see ``load_lines``)."""
     lines = read_source(spark, source_dir, "order_lines")
-    return load_lines(spark, source_dir, warehouse, lines, window, commit=commit)
+    return load_lines(spark, source_dir, warehouse, lines, window, commit=commit, half_open=half_open)
 
 
 def _loaded_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Warehouse:

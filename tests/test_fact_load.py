@@ -254,3 +254,23 @@ def test_key_audit_finds_broken_keys(spark, loaded):
              fact_key_audit(broken, tables, "benefit_order_detail_fact_id").collect()}
     assert found["duplicate_key"] == 1 and found["missing_patient_dim"] == 1 and found["null_value"] == 1
     assert found["missing_office_dim"] == 0
+
+
+@pytest.mark.parametrize("half_open", [False, True])
+def test_version_change_at_midnight(spark, scratch, half_open):
+    world = _world([{}])
+    midnight_change = ts("2024-03-15 00:00")
+    world["sites"].append(dict(site_id=200, parent_site=100, city=1000, company_address="Calle 1",
+                               company_name="Norte III", extracted_at=midnight_change))
+    world["sites"] = [s for s in world["sites"] if s["extracted_at"] != B2]
+    source = write_sources(spark, f"{scratch}/src", world)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    for table in D.SOURCED:
+        D.load_sourced(spark, source, wh, table, B1, B1)
+    D.load_sourced(spark, source, wh, "office_dim", midnight_change, midnight_change)
+    for table in D.GENERATED:
+        D.load_generated(wh, table)
+    FA.load_facts(spark, source, wh, half_open=half_open)
+    offices = {r["office_dim_id"]: r["name"] for r in wh.read("office_dim").collect()}
+    names = sorted(offices[f["office_dim_id"]] for f in wh.read_facts().collect())
+    assert names == (["Norte III"] if half_open else ["Norte", "Norte III"])
