@@ -100,6 +100,16 @@ def month_start(d: str | Column) -> Column:
     return F.trunc(col_(d), "month")
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_(ts)) / 86400).cast("int"))
+
+
+def utc_midnight(d: str | Column) -> Column:
+    """The instant a date starts in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(col_(d)).cast("long") * 86400)
+
+
 def days_late(service_date: str | Column, recorded_at: str | Column) -> Column:
     """Whole days from the service date to the UTC date of arrival."""
-    return F.datediff(F.to_date(col_(recorded_at)), col_(service_date))
+    return F.datediff(utc_date(recorded_at), col_(service_date))

@@ -12,7 +12,8 @@ shuffled join.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from cuspide.functions.cleaning import utc_midnight
 
 
 def valid_at(moment: Column, valid_from: Column, valid_to: Column, half_open: bool = False) -> Column:
@@ -27,5 +28,5 @@ def valid_at(moment: Column, valid_from: Column, valid_to: Column, half_open: bo
 
 
 def midnight(d: str | Column) -> Column:
-    """A date as the timestamp of its start, in the session time zone (UTC)."""
-    return (F.col(d) if isinstance(d, str) else d).cast("timestamp")
+    """A date as the instant it starts in UTC."""
+    return utc_midnight(d)

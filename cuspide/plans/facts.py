@@ -31,6 +31,7 @@ from cuspide.functions.cleaning import (
     age_at_service,
     days_late,
     is_billable,
+    utc_date,
     whole_quantity,
 )
 from cuspide.operators.audit import require_empty
@@ -157,7 +158,7 @@ def late_lines_for_backfill(
     late = lines.filter(
         is_billable()
         & F.col("service_date").isNotNull()
-        & (F.col("service_date") <= F.to_date(cutoff))
+        & (F.col("service_date") <= utc_date(cutoff))
         & (F.col("recorded_at") > cutoff)
     )
     return late.select(

@@ -32,6 +32,7 @@ from cuspide.functions.cleaning import (
     is_billable,
     month_start,
     text_or_unknown,
+    utc_date,
 )
 from cuspide.operators.keys import assign_surrogate_keys
 from cuspide.session import new_path
@@ -255,7 +256,7 @@ def line_problems(lines: DataFrame) -> Column:
         F.col("nomenclator_id").isNull() | F.col("_code").isNull(),
         F.col("state").isNull() | ~F.col("state").between(1, 12),
         F.col("service_date").isNull(),
-        F.to_date("recorded_at") < F.col("service_date"),
+        utc_date("recorded_at") < F.col("service_date"),
         is_billable() & (F.col("medical_amount").isNull() | F.col("quantity").isNull()),
         F.col("medical_amount") < 0,
         F.col("quantity") <= 0,

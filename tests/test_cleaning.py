@@ -104,3 +104,22 @@ def test_tooth_location_cases(spark):
             assert key is None, raw
         else:
             assert key == expected[3], raw
+
+
+def test_utc_dates_ignore_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Argentina/Buenos_Aires")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2024, 3, 15, 1, 30, tzinfo=dt.timezone.utc), dt.date(2024, 3, 10))],
+            "at timestamp, served date",
+        )
+        row = df.select(
+            C.utc_date("at").alias("day"),
+            C.days_late("served", "at").alias("lag"),
+            F.unix_seconds(C.utc_midnight("served")).alias("start"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["day"] == dt.date(2024, 3, 15) and row["lag"] == 5
+    assert row["start"] == int(dt.datetime(2024, 3, 10, tzinfo=dt.timezone.utc).timestamp())
