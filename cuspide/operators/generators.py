@@ -9,15 +9,15 @@ broadcast into lookups.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cuspide.functions import calendar as cal
 from cuspide.functions.cleaning import INVALID, INVALID_ID, UNKNOWN, UNKNOWN_DATE
 from cuspide.functions.tooth import NO_FACES, NO_PIECE, NO_SECTOR, SECTORS, SURFACES, legal_teeth
-from cuspide.sources.schemas import WAREHOUSE, columns
+from cuspide.sources.schemas import WAREHOUSE
 
 # Calendar span of the warehouse.
 CALENDAR_START = dt.date(2019, 12, 1)
@@ -30,6 +30,20 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def _unknown_row(spark: SparkSession, table: str, overrides: dict | None = None) -> DataFrame:
+    """The unknown member: -1 in number columns, ``Desconocido`` in text columns."""
+    cols = []
+    for f in WAREHOUSE[table].fields:
+        if overrides and f.name in overrides:
+            value = overrides[f.name]
+        elif f.dataType.typeName() == "string":
+            value = F.lit(UNKNOWN)
+        else:
+            value = F.lit(-1)
+        cols.append(value.cast(f.dataType).alias(f.name))
+    return spark.range(1).select(*cols)
+
+
 def time_dim(
     spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
 ) -> DataFrame:
@@ -40,13 +54,7 @@ def time_dim(
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"),
     )
     calendar = days.select("time_dim_id", "date", *cal.calendar_columns("date"))
-    unknown = spark.createDataFrame(
-        [
-            (-1, UNKNOWN_DATE, UNKNOWN, -1, -1, UNKNOWN, -1, UNKNOWN, -1, UNKNOWN, -1, -1,
-             UNKNOWN, -1, UNKNOWN, UNKNOWN, UNKNOWN, -1, UNKNOWN, -1, UNKNOWN, -1)
-        ],
-        WAREHOUSE["time_dim"],
-    )
+    unknown = _unknown_row(spark, "time_dim", {"date": F.lit(UNKNOWN_DATE)})
     return unknown.unionByName(_typed(calendar, "time_dim"))
 
 
@@ -73,56 +81,52 @@ def age_dim(spark: SparkSession, max_age: int = MAX_AGE) -> DataFrame:
         cal.life_stage_name("age").alias("life_stage_name"),
         cal.life_stage("age").alias("life_stage"),
     )
-    unknown = spark.createDataFrame(
-        [(-1, -1, -1, UNKNOWN, -1, UNKNOWN, UNKNOWN, -1)], WAREHOUSE["age_dim"]
-    )
-    return unknown.unionByName(_typed(rows, "age_dim"))
+    return _unknown_row(spark, "age_dim").unionByName(_typed(rows, "age_dim"))
 
 
-def surface_sets(spark: SparkSession) -> DataFrame:
-    """The 127 non-empty surface sets, letters in alphabetical order, ranked by length then text."""
-    n = len(SURFACES)
-    masks = spark.range(1, 2**n)
-    letters = [
-        F.when(F.col("id").bitwiseAND(1 << i) != 0, F.lit(SURFACES[i])).otherwise(F.lit(""))
-        for i in range(n)
-    ]
-    sets = masks.select(F.concat(*letters).alias("faces"))
-    order = Window.orderBy(F.length("faces"), "faces")
-    return sets.select("faces", (F.row_number().over(order) - 1).alias("set_rank"))
+def surface_sets() -> list[str]:
+    """The 127 non-empty surface sets, letters in alphabetical order, ordered by length then text."""
+    letters = sorted(SURFACES)
+    return ["".join(c) for size in range(1, len(letters) + 1) for c in combinations(letters, size)]
 
 
 def piece_face_sector_dim(spark: SparkSession) -> DataFrame:
     """Every legal tooth location, plus the invalid member (-2).
 
     Ids: 1 is no location, 2-7 a sextant alone, then each tooth bare, then
-    each tooth with each surface set (by tooth, set length, alphabet).
+    each tooth with each surface set (by tooth, set length, alphabet).  Each
+    row is computed from its id by ``spark.range`` and literal arrays.
     """
     teeth = [str(t) for t in legal_teeth()]
-    n_teeth = len(teeth)
-    n_sets = 2 ** len(SURFACES) - 1
-    fixed = [(1, NO_PIECE, NO_FACES, NO_SECTOR)]
-    fixed += [(2 + i, NO_PIECE, NO_FACES, s) for i, s in enumerate(SECTORS)]
+    sets = surface_sets()
     first_tooth_id = 2 + len(SECTORS)
-    fixed += [(first_tooth_id + i, t, NO_FACES, NO_SECTOR) for i, t in enumerate(teeth)]
-    fixed_df = spark.createDataFrame(fixed, WAREHOUSE["piece_face_sector_dim"])
-    first_set_id = first_tooth_id + n_teeth
+    first_set_id = first_tooth_id + len(teeth)
+    last_id = first_set_id + len(teeth) * len(sets) - 1
     tooth_array = F.array(*[F.lit(t) for t in teeth])
-    # One generated row per (tooth, surface set): index -> tooth position and set rank.
-    grid = spark.range(0, n_teeth * n_sets).select(
-        (F.col("id") / n_sets).cast("int").alias("tooth_pos"),
-        (F.col("id") % n_sets).cast("int").alias("set_rank"),
+    sector_array = F.array(*[F.lit(x) for x in SECTORS])
+    set_array = F.array(*[F.lit(x) for x in sets])
+    i = F.col("id")
+    combo = i - first_set_id
+    piece = (
+        F.when(i < first_tooth_id, F.lit(NO_PIECE))
+        .when(i < first_set_id, F.element_at(tooth_array, (i - first_tooth_id + 1).cast("int")))
+        .otherwise(F.element_at(tooth_array, (F.floor(combo / len(sets)) + 1).cast("int")))
+    )
+    faces = F.when(i < first_set_id, F.lit(NO_FACES)).otherwise(
+        F.element_at(set_array, (combo % len(sets) + 1).cast("int"))
+    )
+    sector = (
+        F.when(i == 1, F.lit(NO_SECTOR))
+        .when(i < first_tooth_id, F.element_at(sector_array, (i - 1).cast("int")))
+        .otherwise(F.lit(NO_SECTOR))
     )
-    with_faces = grid.join(F.broadcast(surface_sets(spark)), "set_rank")
-    combos = with_faces.select(
-        (F.lit(first_set_id) + F.col("tooth_pos") * n_sets + F.col("set_rank"))
-        .cast("long")
-        .alias("piece_face_sector_id"),
-        F.element_at(tooth_array, F.col("tooth_pos") + 1).alias("piece"),
-        F.col("faces"),
-        F.lit(NO_SECTOR).alias("sector"),
+    members = spark.range(1, last_id + 1).select(
+        i.alias("piece_face_sector_id"), piece.alias("piece"), faces.alias("faces"), sector.alias("sector")
     )
-    invalid = spark.createDataFrame(
-        [(INVALID_ID, INVALID, INVALID, INVALID)], WAREHOUSE["piece_face_sector_dim"]
+    invalid = spark.range(1).select(
+        F.lit(INVALID_ID).cast("long").alias("piece_face_sector_id"),
+        F.lit(INVALID).alias("piece"),
+        F.lit(INVALID).alias("faces"),
+        F.lit(INVALID).alias("sector"),
     )
-    return invalid.unionByName(fixed_df).unionByName(combos.select(*columns("piece_face_sector_dim")))
+    return invalid.unionByName(members)
