@@ -12,6 +12,7 @@ shuffled join.
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from cuspide.functions.cleaning import utc_midnight
 
@@ -30,3 +31,21 @@ def valid_at(moment: Column, valid_from: Column, valid_to: Column, half_open: bo
 def midnight(d: str | Column) -> Column:
     """A date as the instant it starts in UTC."""
     return utc_midnight(d)
+
+
+# Buckets over which rows with a NULL join key are spread.
+NULL_KEY_BUCKETS = 1024
+_NO_ROW_HOLDS = -(1 << 62)
+
+
+def spread_null_key(key: str | Column, salt: str | Column, buckets: int = NULL_KEY_BUCKETS) -> Column:
+    """The join key with NULLs replaced by negative values no row holds.
+
+    A NULL key never matches in an equi-join, yet a shuffled join sends every
+    NULL-keyed row to the same task.  Replacing NULL with one of ``buckets``
+    impossible values, chosen by a hash of ``salt`` (the row's own id),
+    spreads those rows over many tasks and still matches nothing.
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    s = F.col(salt) if isinstance(salt, str) else salt
+    return F.coalesce(k, F.lit(_NO_ROW_HOLDS) - F.pmod(F.xxhash64(s), F.lit(buckets)))

@@ -27,6 +27,7 @@ from cuspide.functions.cleaning import (
 )
 from cuspide.functions.tooth import NO_FACES, tooth_location
 from cuspide.operators.generators import piece_face_sector_dim
+from cuspide.operators.lookups import spread_null_key
 from cuspide.plans.lines import billed_lines, money_total, order_insurers, order_patients
 from cuspide.sources.tables import read_source, source_snapshot
 from cuspide.plans.facts import TOOTH_LOCATIONS_SQL
@@ -159,8 +160,11 @@ def billing_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = billed_lines(spark, source_dir).join(
         order_patients(spark, source_dir).select("order_id", "patient_id"), "order_id", "left"
     )
-    aged = lines.join(patient_births(spark, source_dir), "patient_id", "left").withColumn(
-        "age", age_at_service("birth_date", "service_date")
+    births = patient_births(spark, source_dir).withColumnRenamed("patient_id", "_patient")
+    aged = (
+        lines.withColumn("_patient", spread_null_key("patient_id", "line_id"))
+        .join(births, "_patient", "left")
+        .withColumn("age", age_at_service("birth_date", "service_date"))
     )
     banded = aged.filter(F.col("age") >= -1).select("patient_id", "net", *cal.age_band_columns("age"))
     return banded.groupBy("range_10", "range_10_name", "life_stage_name").agg(
@@ -175,8 +179,10 @@ def billing_by_patient_gender(spark: SparkSession, source_dir: str) -> DataFrame
     lines = billed_lines(spark, source_dir).join(
         order_patients(spark, source_dir).select("order_id", "patient_id"), "order_id", "left"
     )
-    people = patient_births(spark, source_dir).filter(F.col("entity_type") == 2)
-    joined = lines.join(people, "patient_id", "left")
+    people = patient_births(spark, source_dir).filter(F.col("entity_type") == 2).withColumnRenamed(
+        "patient_id", "_patient"
+    )
+    joined = lines.withColumn("_patient", spread_null_key("patient_id", "line_id")).join(people, "_patient", "left")
     gender = F.when(F.col("entity_type").isNull(), F.lit(UNKNOWN)).otherwise(decode_gender("gender"))
     return joined.groupBy(gender.alias("gender")).agg(
         money_total("net").alias("net_amount"),

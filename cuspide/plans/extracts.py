@@ -24,6 +24,7 @@ from cuspide.functions.cleaning import (
     whole_quantity,
 )
 from cuspide.functions.tooth import tooth_location
+from cuspide.operators.lookups import spread_null_key
 from cuspide.plans.lines import live_deductions
 from cuspide.sources.tables import LATEST_EXTRACT, read_source, snapshot_sql, source_snapshot
 
@@ -236,10 +237,14 @@ def order_context(spark: SparkSession, source_dir: str) -> DataFrame:
     births = source_snapshot(spark, source_dir, "entities", None).select(
         F.col("entity_id").alias("_person"), "birth_date"
     )
+    # Orders without a coverage, and coverages without a patient, are spread
+    # over many join tasks instead of meeting in the task of the NULL key.
     ctx = (
         orders.join(offices, orders["site_id"] == offices["_office"], "left")
-        .join(coverages, "coverage_id", "left")
-        .join(births, F.col("patient_id") == F.col("_person"), "left")
+        .withColumn("_coverage", spread_null_key("coverage_id", "order_id"))
+        .join(coverages.withColumnRenamed("coverage_id", "_coverage"), "_coverage", "left")
+        .withColumn("_patient", spread_null_key("patient_id", "order_id"))
+        .join(births, F.col("_patient") == F.col("_person"), "left")
     )
     return ctx.select(
         "order_id",

@@ -37,7 +37,7 @@ from cuspide.functions.cleaning import (
 from cuspide.operators.audit import require_empty
 from cuspide.operators.generators import period_dim
 from cuspide.operators.keys import assign_surrogate_keys, max_key
-from cuspide.operators.lookups import midnight, valid_at
+from cuspide.operators.lookups import midnight, spread_null_key, valid_at
 from cuspide.plans.extracts import line_professional_counts, order_context
 from cuspide.plans.lines import live_deductions
 from cuspide.sources.schemas import columns
@@ -75,8 +75,10 @@ def patient_age_at_service(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = (
         lines.select("line_id", "order_id", "service_date")
         .join(orders, "order_id", "left")
-        .join(coverages, "coverage_id", "left")
-        .join(births, "patient_id", "left")
+        .withColumn("_coverage", spread_null_key("coverage_id", "line_id"))
+        .join(coverages.withColumnRenamed("coverage_id", "_coverage"), "_coverage", "left")
+        .withColumn("_patient", spread_null_key("patient_id", "line_id"))
+        .join(births.withColumnRenamed("patient_id", "_patient"), "_patient", "left")
     )
     return joined.select("line_id", age_at_service("birth_date", "service_date").alias("age"))
 

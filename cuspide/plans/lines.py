@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuspide.functions.cleaning import is_billable, net_amount
+from cuspide.operators.lookups import spread_null_key
 from cuspide.sources.tables import read_source, source_snapshot
 
 
@@ -44,11 +45,13 @@ def billed_lines(
 
 def order_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order: its office (``site_id`` as stored), period and coverage's patient and plan."""
-    orders = read_source(spark, source_dir, "benefit_orders")
+    orders = read_source(spark, source_dir, "benefit_orders").withColumn(
+        "_coverage", spread_null_key("coverage_id", "order_id")
+    )
     coverages = read_source(spark, source_dir, "coverages").select(
-        "coverage_id", "patient_id", "plan_id"
+        F.col("coverage_id").alias("_coverage"), "patient_id", "plan_id"
     )
-    return orders.join(coverages, "coverage_id", "left").select(
+    return orders.join(coverages, "_coverage", "left").select(
         "order_id", "site_id", "period", "source_id", "coverage_id", "patient_id", "plan_id"
     )
 
