@@ -66,7 +66,8 @@ def _rate_encoders(train: DataFrame, prior: float) -> dict[str, DataFrame]:
 
 def _encode(rows: DataFrame, encoders: dict[str, DataFrame], prior: float) -> DataFrame:
     for c, table in encoders.items():
-        rate = F.coalesce(F.col(f"{c}_rate"), F.lit(prior))
+        # Clipped away from 0 and 1 so the log-odds stay finite when a category never (or always) rejects.
+        rate = F.least(F.greatest(F.coalesce(F.col(f"{c}_rate"), F.lit(prior)), F.lit(1e-6)), F.lit(1 - 1e-6))
         rows = rows.join(table, c, "left").withColumn(f"{c}_logit", F.log(rate / (F.lit(1.0) - rate)))
     return rows
 
