@@ -32,6 +32,7 @@ def _pick(names: tuple[str, ...], index_1_based: Column) -> Column:
 
 
 def month_name(d: str | Column) -> Column:
+    """Spanish month name of a date."""
     return _pick(MONTH_NAMES, F.month(col_(d)))
 
 
@@ -41,14 +42,17 @@ def weekday_number(d: str | Column) -> Column:
 
 
 def weekday_name(d: str | Column) -> Column:
+    """Spanish weekday name, Lunes to Domingo."""
     return _pick(WEEKDAY_NAMES, weekday_number(d))
 
 
 def season_number(d: str | Column) -> Column:
+    """Southern-hemisphere season by whole months: 1 Dec-Feb, 2 Mar-May, 3 Jun-Aug, 4 Sep-Nov."""
     return F.floor((F.month(col_(d)) % 12) / 3) + 1
 
 
 def season_name(d: str | Column) -> Column:
+    """Spanish name of the season of a date."""
     return _pick(SEASON_NAMES, season_number(d))
 
 
@@ -109,11 +113,13 @@ def band(age: str | Column, width: int) -> Column:
 
 
 def band_name(age: str | Column, width: int) -> Column:
+    """Label ``lo-hi`` of the band holding an age."""
     lo = F.floor(col_(age) / width) * width
     return F.concat(lo.cast("string"), F.lit("-"), (lo + width - 1).cast("string"))
 
 
 def life_stage(age: str | Column) -> Column:
+    """Life stage number of an age: 1 to 4."""
     a = col_(age)
     expr = None
     for stage_id, _, first in reversed(LIFE_STAGES):
@@ -122,6 +128,7 @@ def life_stage(age: str | Column) -> Column:
 
 
 def life_stage_name(age: str | Column) -> Column:
+    """Life stage name of an age."""
     a = col_(age)
     expr = None
     for _, name, first in reversed(LIFE_STAGES):

@@ -32,10 +32,12 @@ SHIPPED_WINDOW = (dt.date(2000, 1, 1), dt.date(2026, 1, 1))
 
 
 def col_(c: str | Column) -> Column:
+    """A column from its name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def is_billable(state: str | Column = "state") -> Column:
+    """Whether a line state is one that is billed."""
     return col_(state).isin(*BILLABLE_STATES)
 
 
@@ -97,6 +99,7 @@ def whole_quantity(quantity: str | Column) -> Column:
 
 
 def month_start(d: str | Column) -> Column:
+    """First day of the month of a date."""
     return F.trunc(col_(d), "month")
 
 

@@ -64,10 +64,12 @@ def _all_letters(c: Column) -> Column:
 
 
 def sector_alias(c: Column) -> Column:
+    """The sextant a misspelt sector stands for; other text unchanged."""
     return F.coalesce(_lookup(SECTOR_ALIASES, c), c)
 
 
 def normalize_piece(piece: str | Column) -> Column:
+    """Tooth number, or ``Sin pieza`` for blank, letters or a sextant number 1-6."""
     p = F.trim(col_(piece))
     number = p.try_cast("int")
     return (
@@ -79,12 +81,14 @@ def normalize_piece(piece: str | Column) -> Column:
 
 
 def normalize_faces(faces: str | Column) -> Column:
+    """Distinct surface characters sorted by code point, or ``Sin caras`` when blank."""
     f = F.trim(col_(faces))
     chars = F.array_join(F.array_sort(F.array_distinct(F.split(f, ""))), "")
     return F.when(f.isNull() | (f == ""), F.lit(NO_FACES)).otherwise(chars)
 
 
 def normalize_sector(piece: str | Column, sector: str | Column) -> Column:
+    """Sextant from the piece field (a number 1-6 or letters) or else the sector field."""
     p = F.trim(col_(piece))
     s = F.trim(col_(sector))
     number = p.try_cast("int")

@@ -24,10 +24,13 @@ def duplicate_keys(table: DataFrame, key: str) -> DataFrame:
 
 
 class IntegrityError(ValueError):
+    """A table broke a warehouse constraint; nothing was made current."""
+
     pass
 
 
 def require_empty(rows: DataFrame, what: str) -> None:
+    """Raise ``IntegrityError`` when ``rows`` has any row."""
     if not rows.isEmpty():
         raise IntegrityError(what)
 

@@ -54,6 +54,8 @@ class DimensionSpec:
 
 @dataclass
 class MergeResult:
+    """The next snapshot and how many members were new, overwritten and versioned."""
+
     rows: DataFrame
     new: int
     updated: int

@@ -125,6 +125,8 @@ def staged_extract(spark: SparkSession, source_dir: str, table: str, as_of: dt.d
 
 @dataclass
 class LoadMetrics:
+    """Counts one dimension load reports."""
+
     dimension: str
     new: int
     updated: int
@@ -166,6 +168,7 @@ def load_sourced(
     as_of: dt.datetime | None,
     run_ts: dt.datetime | None,
 ) -> LoadMetrics:
+    """Stage a sourced dimension's extract as of ``as_of`` and merge it at ``run_ts``."""
     unchecked = [n for n in _BATCH_INPUTS[table] if (source_dir, n) not in warehouse.validated]
     require_consistent_batches(spark, source_dir, unchecked)
     warehouse.validated.update((source_dir, n) for n in unchecked)

@@ -313,6 +313,8 @@ def key_fact_rows(staged: DataFrame, warehouse: Warehouse, half_open: bool = Fal
 
 @dataclass
 class FactLoadMetrics:
+    """Counts one fact load reports for its window."""
+
     window_from: dt.date
     window_to: dt.date
     new_facts: int

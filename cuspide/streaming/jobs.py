@@ -58,6 +58,7 @@ def read_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, off the JVM heap."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
 
 
