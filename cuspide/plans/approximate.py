@@ -56,11 +56,11 @@ def approx_heavy_procedures(spark: SparkSession, source_dir: str, share: float =
     """
     lines = read_source(spark, source_dir, "order_lines").filter(F.col("nomenclator_id").isNotNull())
     counts = lines.groupBy("nomenclator_id").agg(F.count(F.lit(1)).alias("count_estimate"))
-    total = lines.count()
-    return counts.filter(F.col("count_estimate") >= F.lit(total * share)).select(
-        "nomenclator_id",
-        "count_estimate",
-        (F.col("count_estimate") / F.lit(float(max(total, 1)))).cast("double").alias("share"),
+    # The total is the sum of the per-code counts: one row per code, so one pass over the lines.
+    total = F.sum("count_estimate").over(Window.partitionBy())
+    shares = counts.select("nomenclator_id", "count_estimate", (F.col("count_estimate") / total).alias("share"))
+    return shares.filter(F.col("share") >= share).select(
+        "nomenclator_id", "count_estimate", F.col("share").cast("double")
     )
 
 
