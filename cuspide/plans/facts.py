@@ -375,7 +375,7 @@ def load_lines(
         start_after=max_key(warehouse.read_facts(), "benefit_order_detail_fact_id"),
     )
     warehouse.write_quarantine(rejected)
-    warehouse.append_facts(with_ids, batch=batch_name, commit=commit)
+    warehouse.append_facts(with_ids, batch=batch_name, commit=commit, check=lambda b: audit_new_facts(b, warehouse))
     n_rejected = rejected.count()
     already = tagged.filter(F.col("_loaded")).count()
     keyed.unpersist()
@@ -383,6 +383,18 @@ def load_lines(
     return FactLoadMetrics(window[0], window[1], counts["valid"], counts["invalid"], n_rejected, already)
 
 
+def audit_new_facts(batch: DataFrame, warehouse: Warehouse) -> None:
+    """Refuse a written fact batch with a repeated id, a NULL, or a key missing from its dimension."""
+    from cuspide.operators.audit import IntegrityError
+    from cuspide.plans.audits import FACT_REFERENCES, fact_key_audit
+
+    dims = {d: warehouse.read(d) for _, d in FACT_REFERENCES if d != "period_dim"}
+    dims["period_dim"] = period_dim(dims["time_dim"])
+    problems = [r for r in fact_key_audit(batch, dims, "benefit_order_detail_fact_id").collect() if r[1]]
+    if problems:
+        raise IntegrityError(f"new facts break the warehouse keys: {problems}")
+
+
 def load_facts(
     spark: SparkSession,
     source_dir: str,

@@ -148,12 +148,15 @@ class Warehouse:
         partitions: int | None = None,
         commit: bool = True,
         batch: str | None = None,
+        check=None,
     ) -> tuple[str, int]:
         """Append one batch of facts and commit it; returns (batch id, rows).
 
-        With ``commit=False`` the batch is written but never recorded, which
-        is what a load stopped between its write and its commit leaves behind.
-        A named batch that is already committed is not written again.
+        ``check`` receives the written, not yet committed rows and raises to
+        refuse them; a refused batch is never recorded.  With ``commit=False``
+        the batch is written but never recorded, which is what a load stopped
+        between its write and its commit leaves behind.  A named batch that is
+        already committed is not written again.
         """
         if batch is not None and batch in self.fact_batches():
             return batch, 0
@@ -171,7 +174,12 @@ class Warehouse:
             .parquet(path)
         )
         schema = T.StructType([f for f in WAREHOUSE[FACT].fields if f.name != "period_dim_id"])
-        written = self.spark.read.schema(schema).parquet(path).count() if rows_written(path, self.spark) else 0
+        written = 0
+        if rows_written(path, self.spark):
+            batch_rows = self.spark.read.schema(schema).parquet(path)
+            if check is not None:
+                check(batch_rows.select(*columns(FACT)))
+            written = batch_rows.count()
         if commit:
             self._record(FACT, path, batch, written)
         return batch, written
