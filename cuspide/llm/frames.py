@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +43,17 @@ def ascii_lower(text: Column) -> Column:
 def wide_hash(value: Column) -> tuple[Column, Column]:
     """Two independent 64-bit hashes, which together tell any two values apart."""
     return F.xxhash64(value), F.xxhash64(F.lit("second"), value)
+
+
+def slices(texts: Iterable[bytes | None], most: int = 1 << 20) -> Iterator[list[bytes]]:
+    """Consecutive runs of ``texts`` (null: empty) of about ``most`` bytes, or one longer text."""
+    batch, size = [], 0
+    for text in texts:
+        text = text or b""
+        if batch and size + len(text) > most:
+            yield batch
+            batch, size = [], 0
+        batch.append(text)
+        size += len(text)
+    if batch:
+        yield batch

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuspide.llm import line_quality
 from cuspide.llm.line_dedup import drop_common_lines
 
 
@@ -16,3 +17,11 @@ def common_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its lines, those that ten or more documents share, and a digest of the rest."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return drop_common_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def line_quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its word and repetition counts and whether the quality filter keeps it."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    field = line_quality.fit(docs, _table(spark, source_dir, "labels"))
+    verdict = docs.select("doc_id", line_quality.quality(F.col("text"), field).alias("verdict"))
+    return verdict.select("doc_id", "verdict.*")
