@@ -179,13 +179,14 @@ def fit(
     that the plain counts reject anyway teach nothing about lines and are left out.
     Without documents of both labels every line counts as content.
     """
+    features = F.pandas_udf(_features, "binary")
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     sample = []
     for label in (0, 1):
         own = marked.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_documents)
         text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         text = text.where(F.length(F.regexp_replace("text", "[^\n]", "")) < max_lines)
-        rows = text.join(F.broadcast(own), "id").select("id", _features(F.col("text").cast("binary")).alias("x"))
+        rows = text.join(F.broadcast(own), "id").select("id", features(F.col("text").cast("binary")).alias("x"))
         own_rows = sorted(rows.toLocalIterator(), key=lambda r: (r["id"], r["x"]))
         sample += [(np.frombuffer(r["x"], dtype=np.float32).reshape(-1, N_FEATURES), label) for r in own_rows if r["x"]]
     if len({label for _, label in sample}) < 2:
@@ -193,7 +194,6 @@ def fit(
     return _train(sample)
 
 
-@F.pandas_udf("binary")
 def _features(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: b"" if _is_rejected(t) else line_features([t])[0].astype(np.float32).tobytes())
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuspide.llm import line_quality
+from cuspide.llm.decontamination import find_contamination, is_contaminated
 from cuspide.llm.line_dedup import drop_common_lines
+from cuspide.llm.packing import pack_documents
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -25,3 +27,22 @@ def line_quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     field = line_quality.fit(docs, _table(spark, source_dir, "labels"))
     verdict = docs.select("doc_id", line_quality.quality(F.col("text"), field).alias("verdict"))
     return verdict.select("doc_id", "verdict.*")
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the words and evaluation items found in 13-word windows, and the verdict."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    found = find_contamination(docs, _table(spark, source_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        "found.n_hit",
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        is_contaminated(F.col("found")).alias("contaminated"),
+    )
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces with their place in sequences of at most 2048 tokens."""
+    return pack_documents(_table(spark, source_dir, "documents"))
