@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuspide.llm.frames import written
-from cuspide.llm.tokens import PartIds
+from cuspide.llm.tokens import ByteTokens
 
 
 @dataclass(frozen=True)
@@ -65,9 +65,9 @@ def cut(
 
     @F.pandas_udf(kind)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = PartIds(model.value)
+        known = ByteTokens(model.value)
         for texts in batches:
-            yield pd.Series([_pieces(known.encode(text or "") + end, tokens, with_ids) for text in texts])
+            yield pd.Series([_pieces(known.encode(text or "").tobytes() + end, tokens, with_ids) for text in texts])
 
     cut = docs.select(id_col, F.explode(pieces(text_col)).alias("cut"))
     return cut.select(id_col, "cut.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuspide.llm import line_quality
+from cuspide.llm import language_id, line_quality
 from cuspide.llm.decontamination import find_contamination, is_contaminated
 from cuspide.llm.line_dedup import drop_common_lines
 from cuspide.llm.packing import pack_documents
@@ -46,3 +46,12 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's pieces with their place in sequences of at most 2048 tokens."""
     return pack_documents(_table(spark, source_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from three quarters of them."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language_id.learn(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 
 import numpy as np
 import tiktoken
@@ -12,21 +11,18 @@ from tokenizers import Tokenizer
 #: How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
-#: White space and the run after it.  No token reaches over the start of white space, so
-#: these parts can be encoded one by one.  \x1c-\x1f count as white space in Python only.
-_PARTS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: A text with a run of white space, or without any, of twice this length goes to the steadier encoder.
+_LONG = 2500
 
 
-class PartIds(dict):
-    """Little-endian 32-bit token ids by part of a text; text parts repeat, so they are kept.
+class ByteTokens:
+    """Encodes whole texts by the content of a ``tokenizers`` file with a byte-level BPE model.
 
-    Takes the content of a ``tokenizers`` file with a byte-level BPE model.  Special
-    tokens' names in a text are ordinary text.
+    Special tokens' names in a text are ordinary text.  The faster of two equal
+    encoders is used, but for very long runs, on which it would run out of stack.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 300_000):
-        super().__init__()
-        self.most = most
+    def __init__(self, tokenizer_json: str):
         model = json.loads(tokenizer_json)
         special = {t["id"] for t in model["added_tokens"]}
         byte_of = _byte_of_char()
@@ -35,17 +31,12 @@ class PartIds(dict):
         self.steady = Tokenizer.from_str(tokenizer_json)
         self.steady.encode_special_tokens = True
 
-    def __missing__(self, part: str) -> bytes:
-        if len(part) > 5000:  # the faster encoder runs out of stack on very long runs
-            ids = self.steady.encode(part, add_special_tokens=False).ids
-            return np.array(ids, dtype="<u4").tobytes()
-        if len(self) >= self.most:
-            self.clear()
-        ids = self[part] = np.array(self.fast.encode_ordinary(part), dtype="<u4").tobytes()
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _PARTS.findall(text)))
+    def encode(self, text: str) -> np.ndarray:
+        """The token ids as little-endian unsigned 32-bit numbers."""
+        parts = (text[k : k + _LONG] for k in range(0, len(text) - _LONG + 1, _LONG))
+        if any(len(part.split(None, 1)) < 2 for part in parts):
+            return np.array(self.steady.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return np.array(self.fast.encode_ordinary(text), dtype="<u4")
 
 
 def _byte_of_char() -> dict[str, int]:
