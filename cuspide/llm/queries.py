@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cuspide.llm import language_id, line_quality
 from cuspide.llm.decontamination import find_contamination, is_contaminated
 from cuspide.llm.line_dedup import drop_common_lines
+from cuspide.llm.near_duplicates import Similarity, near_duplicates
 from cuspide.llm.packing import pack_documents
 
 
@@ -55,3 +56,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = language_id.learn(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the group of documents with at least 80 percent of word pairs in common."""
+    return near_duplicates(_table(spark, source_dir, "documents"), Similarity(words=2))
