@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuspide.llm import language_id, line_quality
+from cuspide.llm import language_id, line_quality, warc
+from cuspide.llm.chat_roles import repair_roles
 from cuspide.llm.decontamination import find_contamination, is_contaminated
 from cuspide.llm.line_dedup import drop_common_lines
 from cuspide.llm.near_duplicates import Similarity, near_duplicates
@@ -61,3 +62,18 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, the group of documents with at least 80 percent of word pairs in common."""
     return near_duplicates(_table(spark, source_dir, "documents"), Similarity(words=2))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every page as a WARC record, give each record its own gzip member, and read all back by the index."""
+    pages = _table(spark, source_dir, "pages").select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload"))
+    index = warc.normalise(spark, warc.write_archives(warc.find_revisits(pages)))
+    page = lambda name: F.regexp_extract(name, "^<urn:page:(.*)>$", 1).try_cast("long")
+    return warc.read_records(index).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def repaired_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every conversation turn with its role in the repaired order and its part of the rendered conversation."""
+    return repair_roles(_table(spark, source_dir, "conversations"))
