@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from cuspide.llm import language_id, line_quality, warc
 from cuspide.llm.chat_roles import repair_roles
 from cuspide.llm.decontamination import find_contamination, is_contaminated
+from cuspide.llm.licenses import find_licenses
 from cuspide.llm.line_dedup import drop_common_lines
 from cuspide.llm.near_duplicates import Similarity, near_duplicates
 from cuspide.llm.packing import pack_documents
+from cuspide.llm.pseudonyms import count_personal, pseudonymised
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -77,3 +79,14 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def repaired_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every conversation turn with its role in the repaired order and its part of the rendered conversation."""
     return repair_roles(_table(spark, source_dir, "conversations"))
+
+
+def licensed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every licence found in a document, with its best similarity to a template."""
+    return find_licenses(_table(spark, source_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = "corpus") -> DataFrame:
+    """Every document with personal values replaced, and how many values were looked at."""
+    docs = _table(spark, source_dir, "documents")
+    return docs.select("doc_id", pseudonymised(F.col("text"), key).alias("text"), count_personal(F.col("text")).alias("n_values"))
