@@ -15,10 +15,10 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuspide.functions.cleaning import REJECTED_STATE, month_start
+from cuspide.functions.cleaning import REJECTED_STATE, month_start, utc_date
 from cuspide.plans.lines import billed_lines, order_patients, plan_insurers
 from cuspide.session import new_path
-from cuspide.sources.tables import source_snapshot
+from cuspide.sources.tables import read_source, source_snapshot
 
 # Lines served before this date train the rejection model; later ones are scored.
 SCORING_FROM = dt.date(2025, 1, 1)
@@ -120,50 +120,35 @@ def _month_offset(month: dt.date, k: int) -> dt.date:
     return dt.date(index // 12, index % 12 + 1, 1)
 
 
-def forecast_office_billing(
-    spark: SparkSession, source_dir: str, horizon: int = 3, history_months: int = 24
-) -> DataFrame:
+def forecast_office_billing(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
     """Each office's net amount for the next ``horizon`` service months.
 
-    A per-office least-squares trend over its last ``history_months`` months
-    (months without lines count as zero), fitted from five sums in one
-    aggregate per office.  Forecasts start after the last month with any
-    billed line.
+    A least-squares trend over all of an office's complete months, from its first
+    one on (months without lines count as zero).  The month of the latest arrival
+    is still in progress: it is not fitted but is the first one forecast.  Without
+    complete months there is no forecast.
     """
+    arrived = read_source(spark, source_dir, "order_lines").agg(F.max(utc_date("recorded_at"))).first()[0]
     monthly = office_monthly_net(spark, source_dir)
-    last = monthly.agg(F.max("month")).first()[0]
-    first = _month_offset(last, -(history_months - 1))
-    offices = monthly.select("office_id").distinct()
-    grid = offices.select(
-        "office_id",
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month"),
-    )
-    recent = grid.join(monthly, ["office_id", "month"], "left").select(
-        "office_id",
-        F.months_between("month", F.lit(first)).cast("double").alias("t"),
-        F.coalesce(F.col("net").cast("double"), F.lit(0.0)).alias("y"),
-    )
-    fit = recent.groupBy("office_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("t").alias("st"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"),
-    )
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom == 0, F.lit(0.0)).otherwise((F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom)
-    fitted = fit.select(
-        "office_id", slope.alias("slope"), ((F.col("sy") - slope * F.col("st")) / F.col("n")).alias("intercept")
+    last = _month_offset(arrived, -1) if arrived else dt.date(1970, 1, 1)
+    # Months are numbered back from the last complete one, so months without lines need no rows.
+    t = F.months_between("month", F.lit(last)).cast("double")
+    y = F.col("net").cast("double")
+    known = monthly.where(F.col("month") <= F.lit(last)).select("office_id", t.alias("t"), y.alias("y"))
+    sums = known.groupBy("office_id").agg(
+        (1 - F.min("t")).alias("n"), F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty")
     )
-    span = float(history_months - 1)
+    n, sy, sty = F.col("n"), F.col("sy"), F.col("sty")
+    st, stt = -n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+    denom = n * stt - st * st
+    slope = F.when(denom == 0, F.lit(0.0)).otherwise((n * sty - st * sy) / denom)
+    fitted = sums.select("office_id", slope.alias("slope"), ((sy - slope * st) / n).alias("intercept"))
     ahead = fitted.select("office_id", "slope", "intercept", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     return ahead.select(
         "office_id",
         F.add_months(F.lit(last), F.col("h")).alias("month"),
         F.col("h").cast("int").alias("horizon"),
-        F.round(F.col("intercept") + F.col("slope") * (F.lit(span) + F.col("h")), 2)
-        .cast("decimal(20,2)")
-        .alias("forecast_net"),
+        F.round(F.col("intercept") + F.col("slope") * F.col("h"), 2).cast("decimal(20,2)").alias("forecast_net"),
     )
 
 

@@ -16,7 +16,6 @@ One writer at a time is assumed per warehouse root.
 
 from __future__ import annotations
 
-import datetime as dt
 import threading
 import uuid
 
@@ -34,11 +33,23 @@ _MANIFEST = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("batch", T.StringType()),
         T.StructField("rows", T.LongType()),
-        T.StructField("written_at", T.TimestampType()),
+        T.StructField("sequence", T.LongType()),
     ]
 )
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing was ever written there.
+
+    Any other fault is raised: a table that can't be read isn't an empty table.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def rows_written(path: str, spark: SparkSession) -> bool:
     """Whether a write left any data file (an empty write leaves none)."""
     jvm = spark.sparkContext._jvm
@@ -69,21 +80,19 @@ class Warehouse:
         # in step with this writer's own records (one writer per root).
         with self._lock:
             if self._manifest_rows is None:
-                try:
-                    manifest = self.spark.read.schema(_MANIFEST).parquet(self._manifest_path)
-                    self._manifest_rows = [tuple(r) for r in manifest.collect()]
-                except Exception:
-                    self._manifest_rows = []
+                manifest = read_if_written(self.spark, self._manifest_path, _MANIFEST)
+                self._manifest_rows = [tuple(r) for r in manifest.collect()]
             rows = sorted((r for r in self._manifest_rows if r[0] == table), key=lambda r: r[4])
         return [dict(zip(_MANIFEST.fieldNames(), r)) for r in rows]
 
     def _record(self, table: str, path: str, batch: str | None, rows: int) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        entry = self.spark.createDataFrame([(table, path, batch, rows, now)], _MANIFEST)
         with self._lock:
-            entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
             self._entries(table)
-            self._manifest_rows.append((table, path, batch, rows, now))
+            sequence = 1 + max((r[4] for r in self._manifest_rows), default=0)
+            row = (table, path, batch, rows, sequence)
+            entry = self.spark.createDataFrame([row], _MANIFEST)
+            entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
+            self._manifest_rows.append(row)
 
     # -- dimensions -----------------------------------------------------
     def current_path(self, table: str) -> str | None:
@@ -206,7 +215,4 @@ class Warehouse:
         fresh.write.mode("append").parquet(self.quarantine_path)
 
     def read_quarantine(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self._QUARANTINE).parquet(self.quarantine_path)
-        except Exception:
-            return self.spark.createDataFrame([], self._QUARANTINE)
+        return read_if_written(self.spark, self.quarantine_path, self._QUARANTINE)

@@ -33,11 +33,15 @@ from cuspide.functions.cleaning import (
     month_start,
     text_or_unknown,
     utc_date,
+    utc_midnight,
 )
 from cuspide.operators.keys import assign_surrogate_keys
 from cuspide.session import new_path
 from cuspide.sources.schemas import SOURCES
 from cuspide.sources.tables import read_source
+from cuspide.sources.warehouse import read_if_written
+
+_COMMITTED = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -81,10 +85,8 @@ class KeyedTable:
         return f"{self.root}/_committed"
 
     def _committed(self) -> list:
-        try:
-            return self.spark.read.parquet(self._log).orderBy("batch_id").collect()
-        except Exception:
-            return []
+        log = read_if_written(self.spark, self._log, _COMMITTED)
+        return log.orderBy("batch_id").collect()
 
     def current(self, schema: T.StructType | None = None) -> DataFrame | None:
         """The latest committed snapshot; empty (with ``schema``) or None before the first batch."""
@@ -104,7 +106,7 @@ class KeyedTable:
             rows = kept.unionByName(rows.select(*previous.columns))
         path = f"{self.root}/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(path)
-        record = self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
+        record = self.spark.createDataFrame([(batch_id, path)], _COMMITTED)
         record.coalesce(1).write.mode("append").parquet(self._log)
 
 
@@ -309,13 +311,13 @@ def stream_daily_billing_with_watermark(
     lines = (
         read_stream(spark, source_dir, "order_lines")
         .filter(is_billable() & F.col("service_date").isNotNull())
-        .withColumn("event_time", F.col("service_date").cast("timestamp"))
+        .withColumn("event_time", utc_midnight("service_date"))
         .withWatermark("event_time", lateness)
     )
     daily = lines.groupBy(F.window("event_time", "1 day")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("medical_amount").cast("decimal(28,4)").alias("gross")
     )
-    out = daily.select(F.to_date("window.start").alias("service_date"), "lines", "gross")
+    out = daily.select(utc_date("window.start").alias("service_date"), "lines", "gross")
     _run(out.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint)
     return spark.read.parquet(table_dir)
 
