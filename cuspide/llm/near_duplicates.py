@@ -69,7 +69,7 @@ def _sign(text: bytes | None, like: Similarity, factors: np.ndarray, shifts: np.
         hashes = _mixed(hashes + own[k : k + len(hashes)])
     hashes = np.unique(hashes)
     samples = np.min([
-        (hashes[k : k + 2048, None] * factors + shifts).min(axis=0) for k in range(0, len(hashes), 2048)
+        (hashes[k : k + 256, None] * factors + shifts).min(axis=0) for k in range(0, len(hashes), 256)
     ], axis=0)
     keys = np.arange(like.bands, dtype=np.uint64)
     for column in samples.reshape(like.bands, like.rows).T:
