@@ -72,7 +72,7 @@ def test_packing_keeps_every_token_and_every_capacity(documents):
 
 
 def test_line_labels_separate_symbols_from_prose(spark, documents):
-    good = [". ".join(" ".join(words(k + n, 9)) for n in (0, 1000, 2000)) + "\n" + " ".join(words(-k, 12)) for k in range(30)]
+    good = [". ".join(" ".join(words(k + n, 9)) for n in (0, 1000, 2000)) + "\n" + " ".join(words(5000 + k, 12)) for k in range(30)]
     bad = [" ".join(w + "###" for w in words(100 + k, 15)) + "\n" + " ".join(w + "$$$" for w in words(-100 - k, 15)) for k in range(30)]
     docs = documents([*good, *bad, *ODD])
     labels = spark.createDataFrame([(k, int(k < 30)) for k in (*range(20), *range(30, 50))], "doc_id long, quality int")
