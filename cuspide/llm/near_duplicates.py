@@ -3,14 +3,17 @@
 Every document gets MinHash samples of its shingles.  Bands of them are bucket keys,
 and all of them are folded into an odd sketch: a bitmap in which each sample flips one
 bit.  The bits in which two sketches differ estimate high similarities closely, so
-most chance meetings in a bucket are dropped before texts are compared.  What is
-left is confirmed on the full shingle sets.
+most chance meetings in a bucket are dropped before texts are compared.  A second
+bitmap holds the parity of all shingles.  Two such bitmaps never differ in more bits
+than the sets do in shingles, so it drops pairs just below the limit and loses none.
+What is left is confirmed on the full shingle sets.
 
 Documents with equal shingle sets are represented by one of them.  A bucket's
 members are first compared with one member only, then with another chosen by chance,
 and after each round those linked so far need no further comparison among each
-other.  The last round compares all members that are still in different groups, so
-a large group of copies costs a few comparisons for each copy and no link is given up.
+other.  The last round meets all members that are still in different groups, and the
+bitmaps decide there which of them become pairs.  So a large group of copies costs a few
+comparisons for each copy and no link is given up.
 """
 
 from __future__ import annotations
@@ -21,15 +24,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuspide.llm.frames import written
 
-SIGNATURE = "n long, s1 long, s2 long, bands array<long>, sketch array<long>"
+SIGNATURE = "n long, s1 long, s2 long, bands array<long>, sketch array<long>, parity array<long>"
 SKETCH_BITS = 512
+PARITY_BITS = 1024
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 SET = ["n", "s1", "s2"]
+BITMAPS = ["n", "sketch", "parity"]
+COLUMNS = [*SET, "bands", "sketch", "parity"]
 
 
 @dataclass(frozen=True)
@@ -58,10 +64,16 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _parity(values: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap in which each value flips one bit."""
+    flips = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def _sign(text: bytes | None, like: Similarity, factors: np.ndarray, shifts: np.ndarray) -> tuple:
     words = (text or b"").lower().split()
     if not words:
-        return 0, 0, 0, [], []
+        return 0, 0, 0, [], [], []
     own = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
     width = min(like.words, len(own))
     hashes = np.zeros(len(own) - width + 1, dtype=np.uint64)
@@ -74,10 +86,9 @@ def _sign(text: bytes | None, like: Similarity, factors: np.ndarray, shifts: np.
     keys = np.arange(like.bands, dtype=np.uint64)
     for column in samples.reshape(like.bands, like.rows).T:
         keys = _mixed(keys + column)
-    bits = _mixed(samples + np.arange(len(samples), dtype=np.uint64) * _MIX) % np.uint64(SKETCH_BITS)
-    odd = np.packbits(np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1).view(np.int64)
+    odd = _parity(_mixed(samples + np.arange(len(samples), dtype=np.uint64) * _MIX), SKETCH_BITS)
     sums = np.array([hashes.sum(dtype=np.uint64), _mixed(hashes).sum(dtype=np.uint64)]).view(np.int64)
-    return len(hashes), int(sums[0]), int(sums[1]), keys.view(np.int64), odd
+    return len(hashes), int(sums[0]), int(sums[1]), keys.view(np.int64), odd, _parity(hashes, PARITY_BITS)
 
 
 def signatures(docs: DataFrame, like: Similarity, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -88,18 +99,29 @@ def signatures(docs: DataFrame, like: Similarity, id_col: str = "doc_id", text_c
     @F.pandas_udf(SIGNATURE)
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([_sign(t, like, factors, shifts) for t in texts], columns=["n", "s1", "s2", "bands", "sketch"])
+            yield pd.DataFrame([_sign(t, like, factors, shifts) for t in texts], columns=COLUMNS)
 
     signed = docs.select(F.col(id_col).alias("id"), sign.asNondeterministic()(F.col(text_col).cast("binary")).alias("x"))
     return signed.select("id", "x.*")
 
 
+def _differing(one: str, other: str, bits: int) -> Column:
+    return sum(F.bit_count(F.get(one, F.lit(k)).bitwiseXOR(F.get(other, F.lit(k)))) for k in range(bits // 64))
+
+
+def _may_match(one: str, other: str, like: Similarity) -> Column:
+    """Whether the bitmaps of two rows, columns starting with ``one`` and ``other``, allow them to be similar."""
+    # Sets with a share p in common differ in at most (1 - p) / (1 + p) of their sizes' sum.
+    most = (F.col(f"{one}n") + F.col(f"{other}n")) * (100 - like.min_percent)
+    exact = _differing(f"{one}parity", f"{other}parity", PARITY_BITS) * (100 + like.min_percent) <= most
+    return exact & (_differing(f"{one}sketch", f"{other}sketch", SKETCH_BITS) <= like.most_bits())
+
+
 def similar(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, like: Similarity) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets are similar enough; a table of its own."""
     for side in "ab":
-        pairs = pairs.join(sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
-    differ = sum(F.bit_count(F.get("sketch_a", F.lit(k)).bitwiseXOR(F.get("sketch_b", F.lit(k)))) for k in range(SKETCH_BITS // 64))
-    pairs = pairs.where(differ <= like.most_bits()).select("a", "b")
+        pairs = pairs.join(sketches.select(F.col("id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in BITMAPS)), side)
+    pairs = pairs.where(_may_match("a_", "b_", like)).select("a", "b")
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
 
@@ -153,7 +175,7 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = written(signed.where("n > 0 AND id IS NOT NULL").groupBy(*SET).agg(F.min("id").alias("first")), "shingle-sets")
     own = signed.join(sets.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    sketches = own.select("id", "sketch")
+    sketches = own.select("id", *BITMAPS)
     members = own.select("id", "n", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = written(members.join(shared, "bucket"), "buckets")
@@ -163,7 +185,7 @@ def near_duplicates(
         now = members.withColumn("comp", F.col("id"))
         if label is not None:
             now = members.join(label, "id", "left").withColumn("comp", F.coalesce("comp", "id"))
-        pairs = find(now, like).where("a != b").distinct()
+        pairs = find(now, sketches, like).where("a != b").distinct()
         found = similar(pairs, texts, sketches, like)
         links = found if links is None else links.unionByName(found)
         label = components(links)
@@ -190,27 +212,29 @@ def _with_one(members: DataFrame, order, like: Similarity) -> DataFrame:
     return met.where(_size_fits(F.col("n"), F.col("one.n"), like)).select(F.col("id").alias("a"), F.col("one.id").alias("b"))
 
 
-def _with_first(members: DataFrame, like: Similarity) -> DataFrame:
+def _with_first(members: DataFrame, sketches: DataFrame, like: Similarity) -> DataFrame:
     """Each bucket's members with its smallest id."""
     return _with_one(members, F.col("id").alias("rank"), like)
 
 
-def _with_any(members: DataFrame, like: Similarity) -> DataFrame:
+def _with_any(members: DataFrame, sketches: DataFrame, like: Similarity) -> DataFrame:
     """Each bucket's members with one that differs from bucket to bucket."""
     return _with_one(members, F.xxhash64("id", "bucket").alias("rank"), like)
 
 
-def _with_rest(members: DataFrame, like: Similarity) -> DataFrame:
-    """All pairs of a bucket that are still in different components.
+def _with_rest(members: DataFrame, sketches: DataFrame, like: Similarity) -> DataFrame:
+    """All pairs of a bucket that are still in different components and that the bitmaps allow.
 
     Those in the bucket's largest component are only met by the others.
     """
     comps = members.groupBy("bucket", "comp").agg(F.count("*").alias("size"))
     comps = comps.groupBy("bucket").agg(F.max(F.struct("size", "comp")).alias("largest"), F.count("*").alias("comps"))
-    split = members.drop("size").join(comps.where("comps > 1"), "bucket").withColumn("main", F.col("comp") == F.col("largest.comp"))
+    split = members.select("bucket", "id", "comp").join(comps.where("comps > 1"), "bucket")
+    split = split.select("bucket", "id", "comp", (F.col("comp") == F.col("largest.comp")).alias("main")).join(sketches, "id")
     one, other = split.where("NOT main").alias("one"), split.alias("other")
     met = F.expr("one.bucket = other.bucket AND one.comp != other.comp AND (other.main OR one.id < other.id)")
-    pairs = one.join(other, met & _size_fits(F.col("one.n"), F.col("other.n"), like))
+    fits = _size_fits(F.col("one.n"), F.col("other.n"), like) & _may_match("one.", "other.", like)
+    pairs = one.join(other, met & fits)
     return pairs.select(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
 
 
