@@ -205,38 +205,45 @@ def _is_rejected(text: bytes) -> bool:
 
 def _train(sample: list[tuple[np.ndarray, int]], steps: int = 200, rate: float = 0.1) -> LineField:
     """Maximise the labels' likelihood by Adam; both labels weigh the same in total."""
-    longest = max(len(x) for x, _ in sample)
-    x = np.zeros((len(sample), longest, N_FEATURES))
-    live = np.zeros((len(sample), longest), dtype=bool)
-    for k, (own, _) in enumerate(sample):
-        x[k, : len(own)], live[k, : len(own)] = own, True
+    # All first lines come first, then all second lines, and so on, the longest documents ahead.
+    # So the documents that have a next line are always the first of their block.
+    sample = sorted(sample, key=lambda own: -len(own[0]))
+    lengths = np.array([len(x) for x, _ in sample])
+    blocks = np.array([(lengths > t).sum() for t in range(lengths[0])])
+    x = np.concatenate([[own[t] for own, _ in sample[:n]] for t, n in enumerate(blocks)]).astype(float)
+    doc = np.concatenate([np.arange(n) for n in blocks])
     y = np.array([label for _, label in sample])
-    share = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum())) / live.sum(axis=1)
+    share = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum())) / lengths
+    seen = np.diag([((lengths - 1) * share)[y == label].sum() for label in (0, 1)])
     theta, m, v = np.zeros(N_FEATURES + 4), 0.0, 0.0
-    seen = np.zeros((len(sample), 2, 2))
-    seen[np.arange(len(sample)), y, y] = live.sum(axis=1) - 1
     for step in range(1, steps + 1):
         weights, moves = theta[:N_FEATURES], theta[N_FEATURES:].reshape(2, 2)
-        content, pairs = _marginals(x @ weights, live, moves)
-        slope = np.einsum("k,kt,ktf->f", share, np.where(live, y[:, None] - content, 0), x)
-        slope = np.concatenate([slope, np.einsum("k,kij->ij", share, seen - pairs).ravel()]) - 1e-3 * theta
+        content, pairs = _marginals(x @ weights, moves, blocks, doc, share)
+        slope = np.concatenate([(share[doc] * (y[doc] - content)) @ x, (seen - pairs).ravel()]) - 1e-3 * theta
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         theta = theta + rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     return LineField(theta[:N_FEATURES], theta[N_FEATURES:].reshape(2, 2))
 
 
-def _marginals(scores: np.ndarray, live: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By forward and backward passes: the probability of content per line, and expected label pairs."""
-    n, longest = scores.shape
-    node = np.stack([np.zeros_like(scores), scores], axis=2)
-    ahead, behind = np.zeros((n, longest, 2)), np.zeros((n, longest, 2))
-    ahead[:, 0] = node[:, 0]
-    for t in range(1, longest):
-        ahead[:, t] = np.logaddexp.reduce(ahead[:, t - 1, :, None] + moves, axis=1) + node[:, t]
-    for t in range(longest - 2, -1, -1):
-        new = np.logaddexp.reduce(moves + (node[:, t + 1] + behind[:, t + 1])[:, None, :], axis=2)
-        behind[:, t] = np.where(live[:, t + 1, None], new, 0)
-    total = np.logaddexp.reduce(ahead[:, 0] + behind[:, 0], axis=1)
-    content = np.exp(ahead[:, :, 1] + behind[:, :, 1] - total[:, None])
-    joint = ahead[:, :-1, :, None] + moves + (node[:, 1:] + behind[:, 1:])[:, :, None, :] - total[:, None, None, None]
-    return content, np.where(live[:, 1:, None, None], np.exp(np.minimum(joint, 0)), 0).sum(axis=1)
+def _marginals(
+    scores: np.ndarray, moves: np.ndarray, blocks: np.ndarray, doc: np.ndarray, share: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """By forward and backward passes: the probability of content per line, and the expected label pairs by share."""
+    node = np.stack([np.zeros_like(scores), scores])
+    ahead, behind = node.copy(), np.zeros_like(node)
+    starts = np.cumsum(blocks) - blocks
+    steps = [(slice(a, a + n), slice(b, b + n)) for a, b, n in zip(starts, starts[1:], blocks[1:])]
+    for last, now in steps:
+        for j in (0, 1):
+            ahead[j, now] += np.logaddexp(ahead[0, last] + moves[0, j], ahead[1, last] + moves[1, j])
+    for now, following in reversed(steps):
+        onward = node[:, following] + behind[:, following]
+        for i in (0, 1):
+            behind[i, now] = np.logaddexp(onward[0] + moves[i, 0], onward[1] + moves[i, 1])
+    total = np.logaddexp(*(ahead + behind)[:, : blocks[0]])[doc]
+    content = np.exp(ahead[1] + behind[1] - total)
+    later = np.arange(blocks[0], len(doc))
+    before = later - np.repeat(blocks[:-1], blocks[1:])
+    onward = (node + behind)[:, later] - total[later]
+    pairs = [[np.exp(ahead[i, before] + moves[i, j] + onward[j]) @ share[doc[later]] for j in (0, 1)] for i in (0, 1)]
+    return content, np.array(pairs)
