@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -104,6 +105,15 @@ def test_near_duplicates_match_brute_force(documents):
     assert near_duplicates.near_duplicates(documents(texts[:1]).limit(0)).count() == 0
 
 
+def test_parity_bitmaps_differ_in_no_more_bits_than_sets_do():
+    random_sets = np.random.default_rng(5)
+    for size, changed in ((1, 1), (50, 10), (900, 200), (5000, 1200)):
+        one = random_sets.integers(0, 2**64, size, dtype=np.uint64)
+        other = np.concatenate([one[changed:], random_sets.integers(0, 2**64, changed, dtype=np.uint64)])
+        bits = [near_duplicates._parity(x, near_duplicates.PARITY_BITS).view(np.uint64) for x in (one, other)]
+        assert 0 <= np.bitwise_count(bits[0] ^ bits[1]).sum() <= 2 * changed
+
+
 def test_languages_are_told_apart(spark):
     rows = [("the thing with the other", "en")] * 5 + [("der und die das nicht", "de")] * 5 + [(None, "en"), ("x", None)]
     model = language_id.learn(spark.createDataFrame(rows, "text string, lang string"))
