@@ -54,12 +54,16 @@ class DimensionSpec:
 
 @dataclass
 class MergeResult:
-    """The next snapshot and how many members were new, overwritten and versioned."""
+    """The next snapshot and how many members were new, overwritten and versioned.
+
+    ``cached`` backs the snapshot's rows; unpersist it once they are written.
+    """
 
     rows: DataFrame
     new: int
     updated: int
     versioned: int
+    cached: DataFrame
 
 
 def _changed(cols: tuple[str, ...]) -> Column:
@@ -178,4 +182,4 @@ def merge_dimension(
     schema = WAREHOUSE[spec.table]
     typed = [p.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) for p in parts]
     rows = reduce(DataFrame.unionByName, typed)
-    return MergeResult(rows, int(stats["new"]), int(stats["updated"]), int(stats["versioned"]))
+    return MergeResult(rows, int(stats["new"]), int(stats["updated"]), int(stats["versioned"]), labelled)

@@ -194,51 +194,36 @@ FACT_REFERENCES = (
 
 
 def fact_key_audit(facts: DataFrame, dimensions: dict[str, DataFrame], fact_key: str) -> DataFrame:
-    """Duplicate fact ids, rows with a NULL, and dangling keys per dimension, in one pass over the facts.
+    """Duplicate fact ids, rows with a NULL, and dangling keys per dimension.
 
-    Each fact row is unpivoted into (column, value) pairs for its id and its
-    ten keys, plus a marker when any column is NULL; one aggregate counts the
-    pairs, and only the distinct key values meet the dimensions' surrogate
-    keys (a small union) in an anti-join.
+    Fact ids are counted on their own.  For the rest each fact row gives a (column,
+    value) pair per foreign key, and a marker when any column is NULL.  One
+    aggregate counts the pairs, and only distinct values meet the dimensions' keys.
     """
-    spark = facts.sparkSession
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in facts.columns])
-    pairs = [F.struct(F.lit(fact_key).alias("column"), F.col(fact_key).cast("long").alias("value"))]
-    pairs += [F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("value")) for c, _ in FACT_REFERENCES]
-    pairs.append(
-        F.struct(F.lit("null_value").alias("column"), F.when(any_null, F.lit(1)).cast("long").alias("value"))
-    )
+    pairs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("value")) for c, _ in FACT_REFERENCES]
+    pairs.append(F.when(any_null, F.struct(F.lit("null_value").alias("column"), F.lit(1).cast("long").alias("value"))))
     counts = (
-        facts.select(F.explode(F.array(*pairs)).alias("p"))
+        facts.select(F.explode(F.array_compact(F.array(*pairs))).alias("p"))
         .groupBy(F.col("p.column").alias("column"), F.col("p.value").alias("value"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .persist()
     )
     keys = reduce(
         DataFrame.unionByName,
         [
             dimensions[dim].select(F.lit(column).alias("column"), F.col(key).cast("long").alias("value"))
-            for column, (dim, key) in ((c, d) for c, d in _reference_keys())
+            for column, (dim, key) in _reference_keys()
         ],
     )
-    fk_columns = [c for c, _ in FACT_REFERENCES]
-    dangling = counts.filter(F.col("column").isin(*fk_columns)).join(keys, ["column", "value"], "left_anti")
-    parts = [
-        counts.filter((F.col("column") == fact_key) & (F.col("n") > 1))
-        .agg(F.count(F.lit(1)).alias("offending_rows"))
-        .select(F.lit("duplicate_key").alias("check_name"), "offending_rows"),
-        counts.filter((F.col("column") == "null_value") & F.col("value").isNotNull())
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("offending_rows"))
-        .select(F.lit("null_value").alias("check_name"), "offending_rows"),
-    ]
-    per_column = dangling.groupBy("column").agg(F.sum("n").cast("long").alias("offending_rows"))
-    expected = spark.createDataFrame([(c, f"missing_{d}") for c, d in FACT_REFERENCES], "column string, check_name string")
-    parts.append(
-        expected.join(per_column, "column", "left").select(
-            "check_name", F.coalesce("offending_rows", F.lit(0)).cast("long").alias("offending_rows")
-        )
+    # No dimension holds the NULL marker, so it stays among the values that none holds.
+    found = counts.join(keys, ["column", "value"], "left_anti").groupBy("column").agg(F.sum("n").alias("n"))
+    names = [(c, f"missing_{d}") for c, d in FACT_REFERENCES] + [("null_value", "null_value")]
+    expected = facts.sparkSession.createDataFrame(names, "column string, check_name string")
+    per_column = expected.join(found, "column", "left").select(
+        "check_name", F.coalesce("n", F.lit(0)).cast("long").alias("offending_rows")
     )
-    return reduce(DataFrame.unionByName, parts)
+    repeated = duplicate_keys(facts, fact_key).agg(F.count(F.lit(1)).alias("offending_rows"))
+    return repeated.select(F.lit("duplicate_key").alias("check_name"), "offending_rows").unionByName(per_column)
 
 
 def _reference_keys():

@@ -145,18 +145,20 @@ def refresh_dimension(
     # The sources are immutable files, so a recomputed partition equals the
     # lost one: persisting (materialized once here) freezes the extract.
     frozen = staged.persist(StorageLevel.MEMORY_AND_DISK)
-    require_unique_keys(frozen, spec.key, table)
-    current = warehouse.read(table)
-    result = merge_dimension(current, frozen, spec, run_ts)
-    previous = warehouse.current_path(table)
-    if result.new == 0 and result.updated == 0 and result.versioned == 0 and previous is not None:
-        total = warehouse.size(previous)
-    else:
-        path = warehouse.publish(
-            table, result.rows, check=lambda rows: require_valid_dimension(rows, spec.surrogate, table)
-        )
+    result = None
+    try:
+        require_unique_keys(frozen, spec.key, table)
+        result = merge_dimension(warehouse.read(table), frozen, spec, run_ts)
+        path = warehouse.current_path(table)
+        if path is None or result.new or result.updated or result.versioned:
+            path = warehouse.publish(
+                table, result.rows, check=lambda rows: require_valid_dimension(rows, spec.surrogate, table)
+            )
         total = warehouse.size(path)
-    frozen.unpersist()
+    finally:
+        frozen.unpersist()
+        if result is not None:
+            result.cached.unpersist()
     return LoadMetrics(table, result.new, result.updated, result.versioned, total)
 
 

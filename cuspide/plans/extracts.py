@@ -219,13 +219,16 @@ def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "order_sources").select("source_id", "description")
 
 
-def order_context(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_context(spark: SparkSession, source_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Per order: source, period, office (site with a parent, else -1), patient, plan, birth date.
 
     Orders, coverages and parties are all large, so this frame is built once
-    and joined to the lines on ``order_id``.
+    and joined to the lines on ``order_id``.  With ``lines``, only their orders
+    are looked at.
     """
     orders = read_source(spark, source_dir, "benefit_orders")
+    if lines is not None:
+        orders = orders.join(lines.select("order_id"), "order_id", "left_semi")
     offices = (
         source_snapshot(spark, source_dir, "sites", None)
         .filter(F.col("parent_site").isNotNull())
@@ -257,9 +260,14 @@ def order_context(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def line_professional_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many link rows each (line, professional value) has; NULL professional is -1."""
+def line_professional_counts(spark: SparkSession, source_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    """How many link rows each (line, professional value) has; NULL professional is -1.
+
+    With ``lines``, only links of those lines are counted.
+    """
     links = read_source(spark, source_dir, "line_professionals")
+    if lines is not None:
+        links = links.join(lines.select("line_id"), "line_id", "left_semi")
     return links.groupBy(
         "line_id", F.coalesce("professional_id", F.lit(-1)).cast("long").alias("professional_id")
     ).agg(F.count(F.lit(1)).alias("links"))

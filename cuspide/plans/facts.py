@@ -180,26 +180,19 @@ WHERE state IN (3, 4, 5, 7, 8, 10, 11) AND service_date IS NOT NULL
 # -- the load ---------------------------------------------------------------
 
 
-def staged_fact_rows(
-    spark: SparkSession,
-    source_dir: str,
-    window: tuple[dt.date, dt.date],
-    lines: DataFrame | None = None,
-) -> DataFrame:
-    """Billable lines of the window at fact grain, with natural keys and measures.
+def staged_fact_rows(spark: SparkSession, source_dir: str, lines: DataFrame) -> DataFrame:
+    """The given billable lines at fact grain, with natural keys and measures.
 
-    ``lines`` defaults to the whole order-line table; a stream passes its
-    micro-batch.  Unlike a strict extract, lines whose procedure code is
+    Links, requests and orders are first reduced to those of ``lines``, so a small
+    load stays small.  Unlike a strict extract, lines whose procedure code is
     unknown are kept so the code lookup can report them.
     """
     from cuspide.functions.tooth import tooth_location
 
-    source = lines if lines is not None else read_source(spark, source_dir, "order_lines")
     keyed = (
-        _in_window(source, window)
-        .join(line_professional_counts(spark, source_dir), "line_id")
-        .join(live_deductions(spark, source_dir), "line_id", "left")
-        .join(order_context(spark, source_dir), "order_id")
+        lines.join(line_professional_counts(spark, source_dir, lines), "line_id")
+        .join(live_deductions(spark, source_dir, lines), "line_id", "left")
+        .join(order_context(spark, source_dir, lines), "order_id")
     )
     deducted = F.col("links") * F.coalesce("deducted", F.lit(0))
     return keyed.select(
@@ -313,7 +306,7 @@ def key_fact_rows(staged: DataFrame, warehouse: Warehouse, half_open: bool = Fal
 
 @dataclass
 class FactLoadMetrics:
-    """Counts one fact load reports for its window."""
+    """Counts one fact load reports for its window; ``already_loaded`` counts lines, the others fact rows."""
 
     window_from: dt.date
     window_to: dt.date
@@ -337,9 +330,11 @@ def load_lines(
 
     Lines already in the table (by line id) are skipped, so a rerun on
     unchanged data adds nothing and a rerun after a stop completes the table.
+    They are dropped before any other join, so a load costs what its new lines cost.
     A NULL amount or quantity, or a value too large for the fact columns,
-    among the window's lines fails the load before anything is written.
-    Rejected rows go to ``quarantine`` with their reason.  ``batch_name``
+    among the window's new lines fails the load before anything is written.
+    Rejected rows go to ``quarantine`` with their reason, and leave it when a
+    later load accepts them.  ``batch_name``
     makes the load idempotent: a batch already committed under that name is
     not loaded again.  ``commit=False`` writes the batch without committing
     it, as a load stopped before its commit would.  ``half_open`` makes
@@ -347,40 +342,51 @@ def load_lines(
     """
     if batch_name is not None and batch_name in warehouse.fact_batches():
         return FactLoadMetrics(window[0], window[1], 0, 0, 0, 0)
-    require_empty(
-        required_value_problems(_in_window(lines, window), live_deductions(spark, source_dir)),
-        "billable lines break the fact table's not-null or precision rules; nothing was written",
-    )
-    staged = staged_fact_rows(spark, source_dir, window, lines)
-    loaded_ids = (
-        warehouse.read_facts().select("benefit_order_detail_id").distinct().withColumn("_loaded", F.lit(True))
-    )
-    tagged = staged.join(loaded_ids, "benefit_order_detail_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
-    fresh = tagged.filter(F.col("_loaded").isNull()).drop("_loaded")
-    keyed = key_fact_rows(fresh, warehouse, half_open).persist(StorageLevel.MEMORY_AND_DISK)
+    in_window = _in_window(lines, window)
+    loaded = warehouse.read_facts().select(F.col("benefit_order_detail_id").alias("line_id"))
+    fresh = in_window.join(loaded, "line_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = None
+    try:
+        require_empty(
+            required_value_problems(fresh, live_deductions(spark, source_dir, fresh)),
+            "billable lines break the fact table's not-null or precision rules; nothing was written",
+        )
+        staged = staged_fact_rows(spark, source_dir, fresh)
+        keyed = key_fact_rows(staged, warehouse, half_open).persist(StorageLevel.MEMORY_AND_DISK)
+        return _write_keyed(keyed, warehouse, window, in_window.count() - fresh.count(), batch_name, commit)
+    finally:
+        fresh.unpersist()
+        if keyed is not None:
+            keyed.unpersist()
+
+
+def _write_keyed(
+    keyed: DataFrame,
+    warehouse: Warehouse,
+    window: tuple[dt.date, dt.date],
+    already_loaded: int,
+    batch_name: str | None,
+    commit: bool,
+) -> FactLoadMetrics:
+    """Append the rows without a reject reason to the facts and quarantine the others."""
+    accepted = keyed.filter(F.col("reason").isNull())
+    outcome = keyed.select(
+        F.col("benefit_order_detail_id").alias("line_id"), "professional_id", "reason"
+    ).distinct()
     counts = keyed.agg(
         F.count_if(F.col("reason").isNull() & (F.col("piece_face_sector_id") != INVALID_ID)).alias("valid"),
         F.count_if(F.col("reason").isNull() & (F.col("piece_face_sector_id") == INVALID_ID)).alias("invalid"),
     ).first()
-    rejected = (
-        keyed.filter(F.col("reason").isNotNull())
-        .select(F.col("benefit_order_detail_id").alias("line_id"), "professional_id", "reason")
-        .distinct()
-    )
-    accepted = keyed.filter(F.col("reason").isNull())
+    n_rejected = outcome.filter(F.col("reason").isNotNull()).count()
     with_ids = assign_surrogate_keys(
         accepted.select(*[c for c in columns("benefit_order_detail_fact") if c != "benefit_order_detail_fact_id"]),
         "benefit_order_detail_fact_id",
         ["benefit_order_detail_id", "professional_dim_id", "office_dim_id", "health_entity_dim_id", "nomenclator_dim_id"],
         start_after=max_key(warehouse.read_facts(), "benefit_order_detail_fact_id"),
     )
-    warehouse.write_quarantine(rejected)
+    warehouse.update_quarantine(outcome)
     warehouse.append_facts(with_ids, batch=batch_name, commit=commit, check=lambda b: audit_new_facts(b, warehouse))
-    n_rejected = rejected.count()
-    already = tagged.filter(F.col("_loaded")).count()
-    keyed.unpersist()
-    tagged.unpersist()
-    return FactLoadMetrics(window[0], window[1], counts["valid"], counts["invalid"], n_rejected, already)
+    return FactLoadMetrics(window[0], window[1], counts["valid"], counts["invalid"], n_rejected, already_loaded)
 
 
 def audit_new_facts(batch: DataFrame, warehouse: Warehouse) -> None:

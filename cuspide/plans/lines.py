@@ -15,9 +15,14 @@ from cuspide.operators.lookups import spread_null_key
 from cuspide.sources.tables import read_source, source_snapshot
 
 
-def live_deductions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per line: sum of amounts of live requests (``nulled`` false; NULL flags and amounts skipped)."""
+def live_deductions(spark: SparkSession, source_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    """Per line: sum of amounts of live requests (``nulled`` false; NULL flags and amounts skipped).
+
+    With ``lines``, only requests of those lines are aggregated.
+    """
     requests = read_source(spark, source_dir, "reinvoicing_requests")
+    if lines is not None:
+        requests = requests.join(lines.select("line_id"), "line_id", "left_semi")
     return (
         requests.filter((F.col("nulled") == F.lit(False)) & F.col("amount").isNotNull())
         .groupBy("line_id")

@@ -203,16 +203,32 @@ class Warehouse:
             T.StructField("line_id", T.LongType()),
             T.StructField("professional_id", T.LongType()),
             T.StructField("reason", T.StringType()),
+            T.StructField("entry", T.LongType()),
         ]
     )
 
-    def write_quarantine(self, rows: DataFrame) -> None:
-        """Append rejected fact rows with their reason; a line is kept once per professional."""
-        known = self.read_quarantine()
-        fresh = rows.select("line_id", "professional_id", "reason").join(
-            known.select("line_id", "professional_id"), ["line_id", "professional_id"], "left_anti"
+    def _quarantine_entries(self) -> DataFrame:
+        """Each line and professional's latest entry; one without a reason says that the row was accepted."""
+        entries = read_if_written(self.spark, self.quarantine_path, self._QUARANTINE)
+        latest = F.max(F.struct(F.coalesce("entry", F.lit(0)).alias("entry"), "reason")).alias("last")
+        return entries.groupBy("line_id", "professional_id").agg(latest).select(
+            "line_id", "professional_id", "last.reason", "last.entry"
+        )
+
+    def update_quarantine(self, outcome: DataFrame) -> None:
+        """Record a load's outcome (line_id, professional_id, reason; no reason: accepted).
+
+        Only what changes is appended: new rejections, new reasons, and the
+        acceptance of rows rejected before.
+        """
+        known = self._quarantine_entries().withColumnRenamed("reason", "old_reason")
+        joined = outcome.join(known, ["line_id", "professional_id"], "left")
+        changed = joined.filter(~F.col("reason").eqNullSafe(F.col("old_reason")))
+        entry = F.coalesce("entry", F.lit(0)) + 1
+        changed.select("line_id", "professional_id", "reason", entry.alias("entry")).write.mode("append").parquet(
+            self.quarantine_path
         )
-        fresh.write.mode("append").parquet(self.quarantine_path)
 
     def read_quarantine(self) -> DataFrame:
-        return read_if_written(self.spark, self.quarantine_path, self._QUARANTINE)
+        """Rejected fact rows that no later load accepted, with their latest reason."""
+        return self._quarantine_entries().filter("reason IS NOT NULL").drop("entry")

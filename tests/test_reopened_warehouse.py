@@ -44,3 +44,20 @@ def test_forecast_follows_a_trend_and_ignores_the_month_in_progress(spark, scrat
         (dt.date(2024, 3, 1), Decimal("480.00")), (dt.date(2024, 4, 1), Decimal("490.00")), (dt.date(2024, 5, 1), Decimal("500.00")),
     ]
     assert forecast_office_billing(spark, write_sources(spark, f"{scratch}/none", {})).count() == 0
+
+
+def test_line_leaves_quarantine_once_its_source_is_known(spark, scratch):
+    world = _world([{}, {"source": 2}])
+    root = f"{scratch}/warehouse"
+    refresh_warehouse(spark, write_sources(spark, f"{scratch}/early", world), root, as_of=ts("2020-01-01 00:00"))
+    assert [tuple(r) for r in Warehouse(spark, root).read_quarantine().collect()] == [(1001, 10, "source_unknown")]
+    world["order_sources"].append(dict(source_id=2, description="Web"))
+    refresh_warehouse(spark, write_sources(spark, f"{scratch}/late", world), root)
+    assert Warehouse(spark, root).read_quarantine().isEmpty()
+    assert {r[0] for r in Warehouse(spark, root).read_facts().select("benefit_order_detail_id").collect()} == {1000, 1001}
+
+
+def test_refresh_leaves_nothing_cached(spark, scratch):
+    spark.catalog.clearCache()
+    refresh_warehouse(spark, write_sources(spark, f"{scratch}/sources", _world([{}, {}])), f"{scratch}/warehouse")
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
