@@ -46,8 +46,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, source_dir:
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The pieces of all documents with their places in training sequences."""
-    return packing.pack_documents(docs)
+    """The pieces of all documents: their token ids and their places in training sequences."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuspide.llm.frames import written
+from cuspide.llm.frames import unused_name, written
 from cuspide.llm.tokens import ByteTokens
 
 
@@ -140,8 +140,16 @@ def fill_sequences(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray,
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str | None = None, capacity: Capacity = Capacity(), **options
+    docs: DataFrame, tokenizer_file: str | None = None, capacity: Capacity = Capacity(), with_ids: bool = False, **options
 ) -> DataFrame:
-    """Cut and pack whole documents; the tokenizer defaults to the 50k byte-level one in ``TOKENIZER_DIR``."""
+    """Cut and pack whole documents; the tokenizer defaults to the 50k byte-level one in ``TOKENIZER_DIR``.
+
+    Only lengths go through the packing; token ids, if asked for, are joined to their places afterwards.
+    """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(written(cut(docs, tokenizer_file, capacity.tokens, **options), "pieces"), capacity)
+    pieces = cut(docs, tokenizer_file, capacity.tokens, with_ids=with_ids, **options)
+    if not with_ids:
+        return pack(written(pieces, "pieces"), capacity)
+    key = unused_name(pieces, "key")
+    pieces = written(pieces.withColumn(key, F.monotonically_increasing_id()), "pieces")
+    return pieces.join(pack(pieces.select(key, "length"), capacity).drop("length"), key).drop(key)

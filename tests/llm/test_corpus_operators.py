@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cuspide.llm import chat_roles, decontamination, language_id, licenses, line_dedup, line_quality
 from cuspide.llm import near_duplicates, packing, pseudonyms, warc
 
@@ -72,6 +73,18 @@ def test_packing_keeps_every_token_and_every_capacity(documents):
         assert ends[-1] <= 256 and len(own) <= 3
 
 
+def test_packed_documents_hold_their_token_ids(spark, documents):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [*ODD, *(" ".join(words(k, 300 * k)) for k in range(4))]
+    docs = documents(texts)
+    rows = corpus_pipeline.sequence_packing(spark, docs.union(docs.where("doc_id = 6")), "").collect()
+    for k, text in enumerate(texts):
+        own = sorted((r for r in rows if r.doc_id == k), key=lambda r: r.piece)
+        ids = [i for r in own[:: 2 if k == 6 else 1] for i in r.ids]
+        assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+    assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
+
+
 def test_line_labels_separate_symbols_from_prose(spark, documents):
     good = [". ".join(" ".join(words(k + n, 9)) for n in (0, 1000, 2000)) + "\n" + " ".join(words(5000 + k, 12)) for k in range(30)]
     bad = [" ".join(w + "###" for w in words(100 + k, 15)) + "\n" + " ".join(w + "$$$" for w in words(-100 - k, 15)) for k in range(30)]
