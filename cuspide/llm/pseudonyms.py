@@ -1,7 +1,8 @@
 """Replaces personal numbers, dates and addresses by keyed pseudonyms of the same format.
 
 Card numbers with a right check digit, telephone numbers, social security numbers,
-IP addresses, calendar dates and e-mail addresses are found in whole texts.  Each
+IP addresses, calendar dates and e-mail addresses are found in whole texts.  Cards
+are looked for first, as only the check digit tells where one ends among other numbers.  Each
 value goes through a Feistel network over exactly the values of its format: two halves
 take turns at being shifted by a keyed hash of the other.  That is a permutation, so
 different values stay different, and equal values get equal pseudonyms in every
@@ -17,14 +18,27 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+ISO_DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_DAY, _MONTH, _YEAR = r"(?:0[1-9]|[12]\d|3[01]|[1-9])", r"(?:0[1-9]|1[0-2]|[1-9])", r"(?:19|20)\d\d"
+MONTH_FIRST = rf"{_MONTH}(?:/{_DAY}/|-{_DAY}-){_YEAR}"
+DATE = rf"{MONTH_FIRST}|{_DAY}(?:/{_MONTH}/|-{_MONTH}-|\.{_MONTH}\.){_YEAR}"
 IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 SSN = r"\d{3}-\d\d-\d{4}"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
-CARD = r"\d(?:[ -]?\d){12,18}"
+#: With a country code; then North American numbers; then those that start with a 0 inside their country.
+PHONE = (
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}"
+    r"|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|0\d(?:[ .]\d\d){4}|(?:\(0\d{1,4}\) ?|0\d{1,4}[ /-])(?:\d{3,4}[ -]\d{3,4}|\d{5,8})"
+)
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 #: Numbers end where no further digit follows; an address starts at the start of its first part.
-PERSONAL = rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![0-9.+-])(?:{DATE}|{IP}|{SSN}|{PHONE}|{CARD})(?![0-9]|[.-][0-9])"
+PERSONAL = rf"(?<![A-Za-z0-9._%+-]){EMAIL}|(?<![0-9.+-])(?:{ISO_DATE}|{DATE}|{IP}|{SSN}|{PHONE})(?![0-9]|[.-][0-9])"
+
+#: Groups of digits, at least 13 digits in all, among which cards may stand; decimal fractions end them.
+NUMBERS = r"(?<![0-9.+-])(?=\d(?:[ -]?\d){12})\d++(?!\.\d)(?:[ -]\d++(?!\.\d))*+"
+#: The usual groupings of card numbers, and how many groups they have.
+CARD = r"[ -]?(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5})"
+CARD_GROUPS = (4, 1, 3, 5)
 
 #: First day of each century and two factors of its number of days; a date stays in its century.
 CENTURIES = {"19": ("1900-01-01", 92, 397), "20": ("2000-01-01", 75, 487)}
@@ -33,27 +47,81 @@ ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUV
 
 def pseudonymised(text: Column, key: str) -> Column:
     """``text`` with every personal value replaced; null and other texts stay as they are."""
-    values = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
-    new = F.transform(values, lambda v: _pseudonym(v, key))
-    joined = F.zip_with(F.split(text, PERSONAL), new, lambda part, v: F.concat(part, F.coalesce(v, F.lit(""))))
-    return F.when(F.size(values) > 0, F.array_join(joined, "")).otherwise(text)
+
+    def other_values(part: Column) -> Column:
+        new = F.transform(F.regexp_extract_all(part, F.lit(PERSONAL), F.lit(0)), lambda v: _pseudonym(v, key))
+        return F.array_join(F.zip_with(F.split(part, PERSONAL), new, lambda a, v: F.concat(a, F.coalesce(v, F.lit("")))), "")
+
+    new = lambda part, k: F.when(k % 2 == 1, _filled(part, _card(_bare(part), key))).when(part.rlike(PERSONAL), other_values(part)).otherwise(part)
+    return F.when(text.isNotNull(), F.array_join(F.transform(_around_cards(text), new), ""))
 
 
 def count_personal(text: Column) -> Column:
-    """How many values ``pseudonymised`` would look at."""
-    return F.coalesce(F.regexp_count(text, F.lit(PERSONAL)), F.lit(0))
+    """How many values ``pseudonymised`` finds."""
+    counts = F.transform(_around_cards(text), lambda part, k: F.when(k % 2 == 1, 1).otherwise(F.regexp_count(part, F.lit(PERSONAL))))
+    return F.coalesce(F.aggregate(counts, F.lit(0), lambda n, more: n + more), F.lit(0))
+
+
+def _let(value: Column, then) -> Column:
+    """``then(value)`` with ``value`` computed only once."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _around_cards(text: Column) -> Column:
+    """``text`` cut at its card numbers: other text, a card, other text, and so on."""
+    token = lambda part, groups: F.struct(part.alias("text"), F.coalesce(groups, F.lit(0)).alias("groups"))
+
+    def numbers(run: Column) -> Column:
+        return _let(F.regexp_extract_all(run, F.lit(r"[ -]?\d+"), F.lit(0)), lambda g: F.zip_with(g, _cards_among(g), token))
+
+    def cut(tokens: Column) -> Column:
+        joined = lambda start, end: F.array_join(F.transform(F.slice(tokens, start, end - start), lambda t: t["text"]), "")
+
+        def step(s: Column, k: Column) -> Column:
+            end = k + tokens[k - 1]["groups"]
+            card = F.struct(end.alias("next"), F.concat(s["parts"], F.array(joined(s["next"], k), joined(k, end))).alias("parts"))
+            return F.when((k >= s["next"]) & (end > k), card).otherwise(s)
+
+        start = F.struct(F.lit(1).alias("next"), F.array().cast("array<string>").alias("parts"))
+        last = lambda s: F.concat(s["parts"], F.array(joined(s["next"], F.size(tokens) + 1)))
+        return F.aggregate(F.sequence(F.lit(1), F.size(tokens)), start, step, last)
+
+    runs = F.transform(F.regexp_extract_all(text, F.lit(NUMBERS), F.lit(0)), numbers)
+    tokens = F.flatten(F.zip_with(F.split(text, NUMBERS), runs, lambda part, run: F.when(
+        run.isNull(), F.array(token(part, F.lit(0)))
+    ).otherwise(F.concat(F.array(token(part, F.lit(0))), run))))
+    return F.when(text.rlike(NUMBERS), _let(tokens, cut)).otherwise(F.array(text))
+
+
+def _cards_among(groups: Column) -> Column:
+    """For each group of digits, how many groups the card that starts there has, or 0.
+
+    Without a card in a usual grouping, the longest valid one at the start counts, however it is spaced.
+    """
+    window = lambda k, n: F.array_join(F.slice(groups, k, n), "")
+    valid = lambda part: _check_sum(_bare(part)) % 10 == 0
+    first = lambda sizes: F.coalesce(F.get(sizes, F.lit(0)), F.lit(0))
+    places = F.sequence(F.lit(1), F.size(groups))
+    usual = F.transform(places, lambda k: first(F.filter(
+        F.array(*map(F.lit, CARD_GROUPS)),
+        lambda n: (k + n <= F.size(groups) + 1) & F.when(window(k, n).rlike(f"^{CARD}$"), valid(window(k, n))).otherwise(False),
+    )))
+    longest_first = F.sequence(F.least(F.size(groups), F.lit(19)), F.lit(1), F.lit(-1))
+    spaced = lambda n: F.when(F.length(_bare(window(F.lit(1), n))).between(13, 19), valid(window(F.lit(1), n))).otherwise(False)
+    return _let(usual, lambda found: F.when(F.exists(found, lambda n: n > 0), found).otherwise(
+        F.array(first(F.filter(longest_first, spaced)))
+    ))
 
 
 def _pseudonym(value: Column, key: str) -> Column:
     is_a = lambda kind: value.rlike(f"^(?:{kind})$")
     return (
         F.when(value.contains("@"), _email(value, key))
-        .when(is_a(DATE), F.coalesce(_date(value, key), value))
+        .when(is_a(ISO_DATE), F.coalesce(_date(value, key), value))
+        .when(is_a(DATE), F.coalesce(_local_date(value, key), value))
         .when(is_a(IP), _ip(value, key))
         .when(is_a(SSN), _filled(value, _digits(_bare(value), key, "ssn")))
-        .when(is_a(PHONE), _filled(value, _phone(_bare(value), value.startswith("+"), key)))
-        .when(_check_sum(_bare(value)) % 10 == 0, _filled(value, _card(_bare(value), key)))
-        .otherwise(value)
+        .otherwise(_filled(value, _phone(_bare(value), value.rlike(r"^(?:\+|1[ .-])"), key)))
     )
 
 
@@ -140,6 +208,25 @@ def _date(value: Column, key: str) -> Column:
     return result
 
 
+def _local_date(value: Column, key: str) -> Column:
+    """A date with its year last; between slashes or hyphens the month comes first wherever it can.
+
+    A day that comes first there gets a day above 12 again, so that it can't be read as a month.
+    """
+    part, mark = F.split(value, "[./-]"), F.regexp_extract(value, "[./-]", 0)
+    month_first = value.rlike(f"^(?:{MONTH_FIRST})$")
+    two = lambda a, b: F.lpad(F.when(month_first, part[a]).otherwise(part[b]), 2, "0")
+    again = lambda day: ~month_first & (mark != ".") & (F.substring(day, 9, 2) <= "12")
+    new = F.aggregate(
+        F.sequence(F.lit(1), F.lit(60)), F.concat_ws("-", part[2], two(0, 1), two(1, 0)),
+        lambda day, k: F.when((k == 1) | again(day), _date(day, key)).otherwise(day),
+    )
+    year, month, day = (lambda d: F.substring(d, 1, 4)), (lambda d: F.substring(d, 6, 2)), (lambda d: F.substring(d, 9, 2))
+    return _let(new, lambda d: F.when(month_first, F.concat(month(d), mark, day(d), mark, year(d))).otherwise(
+        F.concat(day(d), mark, month(d), mark, year(d))
+    ))
+
+
 def _email(value: Column, key: str) -> Column:
     """The part before the @, letter for letter and digit for digit; case doesn't tell addresses apart."""
     name = F.substring_index(value, "@", 1)

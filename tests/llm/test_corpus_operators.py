@@ -166,6 +166,26 @@ def test_pseudonyms_keep_format_and_links(documents):
     assert got[4].endswith(tuple("0123456789")) and "a.b7" not in got[4] and "10.0.0.1" not in got[4]
 
 
+def test_personal_values_are_found_among_other_numbers(documents):
+    # All cards, telephone numbers and dates here are made up for the test.
+    card = "4111 1111 1111 1111"
+    texts = [f"{card} 12/27", "4111111111111111 123", f"no 12 {card}", f"2027 {card} 3.5", f"{card} {card}", f"{card} 05/23/1987", f"{card} 212 555 0100"]
+    cards = len(texts)
+    texts += ["212 555 0100", "020 7946 0958", "01 23 45 67 89", "05/23/1987", "23.05.1987", "23/05/1987", "1987-05-23", "41 11 11 11 11 11 11 11"]
+    docs = documents(texts)
+    rows = docs.select(pseudonyms.pseudonymised(F.col("text"), "k").alias("t"), pseudonyms.count_personal(F.col("text")).alias("n")).collect()
+    got = [r.t for r in rows]
+    new = got[0][:19]
+    assert new != card and got[0] == f"{new} 12/27" and got[1] == new.replace(" ", "") + " 123"
+    assert got[2] == f"no 12 {new}" and got[3] == f"2027 {new} 3.5" and got[4] == f"{new} {new}"
+    assert got[5] == f"{new} {got[10]}" and got[6] == f"{new} {got[7]}"
+    assert re.sub(" ", "", got[14]) == new.replace(" ", "")
+    assert all(a != b and re.sub(r"\d", "9", a) == re.sub(r"\d", "9", b) for a, b in zip(got[cards:], texts[cards:]))
+    year, month, day = got[13].split("-")
+    assert got[10] == f"{month}/{day}/{year}" and got[11] == f"{day}.{month}.{year}" and int(got[12][:2]) > 12
+    assert [r.n for r in rows] == [1, 1, 1, 1, 2, 2, 2] + [1] * 8
+
+
 def test_archives_read_back_by_index(spark):
     rows = [(1, "http://a.example/", "same"), (2, None, "same"), (3, "http://b.example/", "é\r\n\r\nx" * 9), (4, "u", None), (5, "v", "")]
     pages = warc.find_revisits(spark.createDataFrame(rows, "id long, url string, payload string"))
