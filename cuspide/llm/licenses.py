@@ -1,45 +1,66 @@
 """Finds licence texts and notices in documents by the word pairs they share with templates.
 
-A document's lines, its paragraphs (parts between blank lines) and its whole text
-are each compared with the templates.  Texts are normalised to lower-case words, and
-their similarity is the Dice coefficient of their sets of word pairs.  It can only
-reach the threshold if the sets are of similar size, so each template is looked up by
-the sizes it could match.  Everything is built from DataFrame functions.
+Texts are normalised to lower-case words, and their similarity is the Dice coefficient
+of their sets of word pairs.  Wherever a document has a distinctive word pair of a
+template, the words that would line up with the whole template are compared with it, and so are
+the sentence, line and paragraph around the pair and the whole text, so a notice is
+found on its own and inside other text.  Where templates match at overlapping places, the
+most similar one counts.  Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuspide.llm.license_templates import TEMPLATES
 
-_OTHER = r"[^\p{L}\p{N}\n]+"
+#: Distinctive pairs of a long template; short ones have as many as no similar text can lack.
+MARKS = 12
+_SPAN = "struct<dice: double, size: int, first: int, end: int, license: string>"
 
 
-def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words in a normalised text."""
-    words = F.split(text, " ")
-    return F.array_distinct(F.zip_with(
-        F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1),
-        lambda a, b: F.concat(a, F.lit(" "), b),
-    ))
+def word_pairs(words: Column) -> Column:
+    """The pairs of neighbouring words."""
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
-def _templates(spark: SparkSession, templates: list[tuple[str, str]], percent: int) -> tuple[DataFrame, int]:
-    """Each template's word pairs under every size of a set that could match it, and the most words of such a text."""
-    rows, most = [], 0
-    for name, text in templates:
-        words = re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
-        pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
-        low = math.ceil(percent * len(pairs) / (200 - percent))
-        high = (200 - percent) * len(pairs) // percent
-        rows += [(name, pairs, size) for size in range(max(1, low), high + 1)]
-        most = max(most, high)
-    return spark.createDataFrame(rows, "license string, template array<string>, size int"), most
+def _templates(templates: list[tuple[str, str]], percent: int) -> list[tuple]:
+    """Per template: licence, number of words, word pairs, least and most pairs of a similar text, marks and their places."""
+    split = [(name, re.sub(r"[^a-z0-9]+", " ", text.lower()).split()) for name, text in templates]
+    common = Counter(word for _, words in split for word in words)
+    rows = []
+    for name, words in split:
+        places = {}
+        for k, pair in enumerate(zip(words, words[1:])):
+            places.setdefault(pair, []).append(k)
+        low, high = math.ceil(percent * len(places) / (200 - percent)), (200 - percent) * len(places) // percent
+        once = [pair for pair, at in places.items() if len(at) == 1]
+        rarest = sorted(once, key=lambda pair: (common[pair[0]] * common[pair[1]], -len("".join(pair)), pair))
+        lacking = len(places) - low
+        if lacking < MARKS:
+            marks = rarest[: lacking + 1]
+        else:
+            # One from each part of the text, so that no single change takes them all.
+            parts = {}
+            for pair in rarest:
+                parts.setdefault(places[pair][0] * MARKS // len(words), pair)
+            marks = list(parts.values())
+        rows.append((name, len(words), [" ".join(p) for p in places], max(1, low), high, {" ".join(p): places[p][0] for p in marks}))
+    return rows
+
+
+def _words(text: Column) -> Column:
+    """Lower-case words between single spaces; a line break before the first of a sentence or line, two for a paragraph."""
+    text = F.regexp_replace(F.lower(text), r"[.!?]+(?:[ \t\r]*\n|[ \t]+)", "\n")
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    text = F.regexp_replace(text, r"\n *\n[ \n]*+", "\n\n")
+    return F.btrim(F.regexp_replace(text, r" ?(\n+) ?", " $1"), F.lit(" \n"))
 
 
 def find_licenses(
@@ -53,19 +74,53 @@ def find_licenses(
 
     Null and empty texts hold no licence.  Rows that repeat an id count as one document.
     """
-    known, most = _templates(docs.sparkSession, templates, min_percent)
-    normal = F.regexp_replace(F.lower(text_col), _OTHER, " ")
-    parts = F.array_distinct(F.transform(
-        F.concat(F.split(normal, "\n"), F.transform(F.split(normal, r"\n\s*\n"), lambda p: F.translate(p, "\n", " ")), F.array(F.translate(normal, "\n", " "))),
-        lambda part: F.btrim(part),
-    ))
-    units = docs.select(F.col(id_col).alias("id"), F.explode(parts).alias("part"))
-    # Word pairs that repeat make a set smaller, so only a floor on the words can be tested first.
-    pairs = units.where(F.contains("part", F.lit(" "))).select("id", F.xxhash64("part").alias("place"), word_pairs(F.col("part")).alias("pairs"))
-    pairs = pairs.where(F.size("pairs") <= most)
-    met = pairs.join(F.broadcast(known), F.size("pairs") == F.col("size"))
-    both = F.size(F.array_intersect("pairs", "template"))
-    dice = met.select("id", "place", "license", (2 * both / (F.size("pairs") + F.size("template"))).alias("dice"))
-    # Templates of one family resemble each other; a place counts for the most similar one.
-    best = dice.where(F.col("dice") >= min_percent / 100).groupBy("id", "place").agg(F.max(F.struct("dice", "license")).alias("best"))
-    return best.select("id", "best.*").groupBy("id", "license").agg(F.max("dice").alias("dice"), F.count("*").alias("places")).withColumnRenamed("id", id_col)
+    rows = _templates(templates, min_percent)
+    schema = "license string, n_words int, template array<string>, low int, high int, marks map<string, int>"
+    known = docs.sparkSession.createDataFrame(rows, schema)
+    marks = sorted({mark for row in rows for mark in row[-1]})
+
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("row"), _words(F.col(text_col)).alias("text"))
+    texts = texts.where(F.concat(F.translate("text", "\n", ""), F.lit(" ")).rlike(rf"\b(?:{'|'.join(marks)}) "))
+    starts = lambda mark: F.filter(F.transform(F.split("text", " "), lambda w, k: F.when(w.startswith(mark), k)), lambda k: k.isNotNull())
+    words = F.split(F.translate("text", "\n", ""), " ")
+    met = F.filter(F.transform(word_pairs(words), lambda p, k: F.struct(p.alias("pair"), k.alias("at"))), lambda m: m["pair"].isin(marks))
+    texts = texts.select("id", "row", words.alias("words"), starts("\n").alias("lines"), starts("\n\n").alias("paragraphs"), met.alias("met"))
+    both = texts.join(F.broadcast(known), F.arrays_overlap(F.col("met.pair"), F.map_keys("marks")))
+
+    found = both.select("id", "row", _similar_spans(min_percent).alias("spans")).where(F.size("spans") > 0)
+    best = found.groupBy("id", "row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    places = best.select("id", F.explode(_apart(F.col("spans"))).alias("place")).select("id", "place.license", "place.dice")
+    return places.groupBy("id", "license").agg(F.max("dice").alias("dice"), F.count("*").alias("places")).withColumnRenamed("id", id_col)
+
+
+def _similar_spans(min_percent: int) -> Column:
+    """The parts of a document that are similar enough to a template."""
+    n = F.size("words")
+
+    def around(m: Column) -> Column:
+        start = m["at"] - F.element_at("marks", m["pair"])
+        before = lambda breaks: F.coalesce(F.array_max(F.filter(breaks, lambda b: b <= m["at"])), F.lit(0))
+        after = lambda breaks: F.coalesce(F.array_min(F.filter(breaks, lambda b: b > m["at"] + 1)), n)
+        firsts = F.array_distinct(F.array(F.greatest(start, F.lit(0)), before("lines"), before("paragraphs"), F.lit(0)))
+        ends = F.array_distinct(F.array(F.least(start + F.col("n_words"), n), after("lines"), after("paragraphs"), n))
+        return F.flatten(F.transform(firsts, lambda a: F.transform(ends, lambda b: F.struct(a.alias("first"), b.alias("end")))))
+
+    marked = F.filter("met", lambda m: F.map_contains_key("marks", m["pair"]))
+    # Far longer parts only match if they repeat themselves, and then hold a shorter one that does.
+    sized = F.filter(F.array_distinct(F.flatten(F.transform(marked, around))), lambda s: (s["end"] - s["first"]).between(F.col("low") + 1, 2 * F.col("high") + 1))
+
+    def compared(s: Column) -> Column:
+        pairs = F.array_distinct(word_pairs(F.slice("words", s["first"] + 1, s["end"] - s["first"])))
+        dice = F.transform(F.array(pairs), lambda p: 2 * F.size(F.array_intersect(p, "template")) / (F.size(p) + F.size("template")))[0]
+        return F.struct(dice.alias("dice"), (s["end"] - s["first"]).alias("size"), s["first"], s["end"], F.col("license")).cast(_SPAN)
+
+    return F.filter(F.transform(sized, compared), lambda s: s["dice"] >= min_percent / 100)
+
+
+def _apart(spans: Column) -> Column:
+    """The most similar spans, of equals the longest, without those that overlap a better one."""
+    def add(kept: Column, s: Column) -> Column:
+        taken = F.exists(kept, lambda k: (k["first"] < s["end"]) & (s["first"] < k["end"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(s)))
+
+    return F.aggregate(F.sort_array(spans, asc=False), F.array().cast(f"array<{_SPAN}>"), add)

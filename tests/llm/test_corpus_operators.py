@@ -156,6 +156,17 @@ def test_licences_are_found_by_similarity(documents):
     assert got == {(0, "MIT"), (1, "LicenseRef-Proprietary")}
 
 
+def test_notices_are_found_inside_other_text(documents):
+    texts = [
+        "This small tool is released under the MIT License. See the file for details.",
+        "word " * 500 + "and it is released under the MIT license while " + "more " * 500,
+        "licensed under the terms of the MIT license",
+        "before\nThis work is licensed under the GNU General\nPublic License, version 2. All rights reserved.",
+    ]
+    got = {(r.doc_id, r.license, r.places) for r in licenses.find_licenses(documents(texts)).collect()}
+    assert got == {(0, "MIT", 1), (1, "MIT", 1), (2, "MIT", 1), (3, "GPL-2.0", 1), (3, "LicenseRef-Proprietary", 1)}
+
+
 def test_pseudonyms_keep_format_and_links(documents):
     texts = ["card 4111 1111 1111 1111", "4111111111111111.", "4111111111111112", "+1 (212) 555-0100 on 1987-05-23", "a.b7@example.com 10.0.0.1", *ODD]
     got = [r.t for r in documents(texts).select(pseudonyms.pseudonymised(F.col("text"), "k").alias("t")).collect()]
