@@ -1,5 +1,15 @@
 """Texts of common software and content licences, notices included, by SPDX identifier."""
 
+from cuspide.llm.license_texts import FULL_TEXTS
+
+
+def _header(work: str, family: str, version: str) -> str:
+    """The notice that source files under a GNU licence start with."""
+    return f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{family} Public License as published by the Free Software Foundation; either version {version} of the License, or (at your
+option) any later version."""
+
+
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
@@ -12,9 +22,16 @@ Software, and to permit persons to whom the Software is furnished to do so, subj
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-option) any later version."""),
+    ("GPL-2.0", _header("program", "General", "2")),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+General Public License version 2 as published by the Free Software Foundation."""),
+    ("GPL-3.0", _header("program", "General", "3")),
+    ("LGPL-2.1", "This library is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", _header("library", "Lesser General", "2.1")),
+    ("LGPL-2.1", _header("program", "Lesser General", "2.1")),
+    ("LGPL-3.0", _header("library", "Lesser General", "3")),
+    ("LGPL-3.0", _header("program", "Lesser General", "3")),
+    ("AGPL-3.0", _header("program", "Affero General", "3")),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
@@ -27,7 +44,10 @@ provided that the following conditions are met:"""),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("LicenseRef-Proprietary", "All rights reserved."),
+    *FULL_TEXTS.items(),
 ]

@@ -156,6 +156,14 @@ def test_licences_are_found_by_similarity(documents):
     assert got == {(0, "MIT"), (1, "LicenseRef-Proprietary")}
 
 
+def test_every_licence_is_found_under_its_own_name(documents):
+    names, texts = zip(*licenses.TEMPLATES)
+    got = {}
+    for r in licenses.find_licenses(documents([f"Some words before. {text} Some words after." for text in texts])).collect():
+        got.setdefault(r.doc_id, set()).add(r.license)
+    assert [got.get(k) for k in range(len(texts))] == [{name} for name in names]
+
+
 def test_notices_are_found_inside_other_text(documents):
     texts = [
         "This small tool is released under the MIT License. See the file for details.",
