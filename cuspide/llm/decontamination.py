@@ -36,9 +36,9 @@ HITS = "n_words long, n_hit long, items array<string>, spans array<struct<start:
 class WindowSet:
     """The windows of some evaluation items, with a number for each word in them."""
 
-    def __init__(self, items: list[tuple[str, bytes]], size: int):
+    def __init__(self, items: list[tuple[str | None, bytes]], size: int):
         self.numbers: dict[bytes, int] = {}
-        self.owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
+        self.owners: dict[tuple[int, ...], set[str | None]] = defaultdict(set)
         for item, text in items:
             words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in text.translate(_FOLD).split()]
             width = min(size, len(words))
@@ -91,7 +91,7 @@ def _search(texts: list[bytes], known: WindowSet) -> pd.DataFrame:
     rows = []
     for k, own in enumerate(words):
         marked = np.flatnonzero(hit[starts[k] : starts[k + 1]]) if k in items else ()
-        rows.append((len(own), len(marked), sorted(items[k]) if k in items else [], _spans(texts[k], marked)))
+        rows.append((len(own), len(marked), sorted(items[k] - {None}) if k in items else [], _spans(texts[k], marked)))
     return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans"])
 
 
@@ -105,11 +105,11 @@ def _spans(text: bytes, marked) -> list[dict[str, int]]:
     return [{"start": int(a), "stop": int(b)} for a, b in zip(at[first, 0], at[last, 1])]
 
 
-def _blocks(items: DataFrame, id_col: str, text_col: str, max_words: int) -> Iterator[list[tuple[str, bytes]]]:
+def _blocks(items: DataFrame, id_col: str, text_col: str, max_words: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """The items in blocks of about ``max_words`` words; the driver holds one block at a time."""
     block, size = [], 0
     rows = items.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    for row in rows.where("id IS NOT NULL AND text IS NOT NULL").toLocalIterator():
+    for row in rows.where("text IS NOT NULL").toLocalIterator():
         n = len(row["text"]) // 2 + 1  # more words than this a text can't have
         if block and size + n > max_words:
             yield block
@@ -132,7 +132,7 @@ def find_contamination(
     """``docs`` with a struct column ``into``: words, words hit, items found and the byte ranges hit.
 
     An item shorter than ``window`` words is one window; items and documents without
-    words, or null, match nothing.  With one block of items the documents are
+    words, or null, match nothing.  Items without an id mark words, but aren't listed.  With one block of items the documents are
     read once.  With more, each further block costs a pass over a written copy.
     """
     found = None

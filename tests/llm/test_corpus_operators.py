@@ -51,6 +51,14 @@ def test_contamination_is_found_and_cut(spark, documents):
     assert decontamination.drop_contaminated(documents(texts), items).count() == len(texts) - 2
 
 
+def test_items_without_an_id_contaminate(spark, documents):
+    item = " ".join(words(1, 20))
+    items = spark.createDataFrame([(None, item), (7, " ".join(words(2, 20)))], "item_id long, text string")
+    for max_words in (5_000_000, 1):
+        found = decontamination.find_contamination(documents([item, "clean"]), items, max_words=max_words).collect()
+        assert [(r.found.n_hit, r.found["items"]) for r in found] == [(20, []), (0, [])]
+
+
 def test_packing_keeps_every_token_and_every_capacity(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [*ODD, " " * 9000, *(" ".join(words(k, 5 * k)) for k in range(20))]
