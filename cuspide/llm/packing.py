@@ -88,10 +88,10 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), pieces_per_task: in
 
     Needs a column ``length`` of 1 to ``capacity.tokens``; all others pass through.
     """
-    least = capacity.limits()
-    if least[1] < 1 or least[2] < capacity.tokens**2:
-        raise ValueError("a full piece must fit into an empty sequence")
-    tasks = max(1, math.ceil(pieces.count() / pieces_per_task))
+    count, longest = pieces.agg(F.count("*"), F.coalesce(F.max("length"), F.lit(0))).first()
+    if (capacity.limits() < [longest, 1, longest**2]).any():
+        raise ValueError("the longest piece must fit into an empty sequence")
+    tasks = max(1, math.ceil(count / pieces_per_task))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

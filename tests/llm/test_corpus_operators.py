@@ -81,6 +81,14 @@ def test_packing_keeps_every_token_and_every_capacity(documents):
         assert ends[-1] <= 256 and len(own) <= 3
 
 
+def test_attention_cost_closes_sequences(spark):
+    pieces = spark.createDataFrame([(10,)] * 6, "length long")
+    rows = packing.pack(pieces, packing.Capacity(tokens=100, attention=200)).collect()
+    assert sorted(r.offset for r in rows) == [0, 0, 0, 10, 10, 10] and len({r.sequence_id for r in rows}) == 3
+    with pytest.raises(ValueError):
+        packing.pack(pieces, packing.Capacity(tokens=100, attention=99))
+
+
 def test_packed_documents_hold_their_token_ids(spark, documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = [*ODD, *(" ".join(words(k, 300 * k)) for k in range(4))]
