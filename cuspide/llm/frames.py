@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +60,21 @@ def slices(texts: Iterable[bytes | None], most: int = 1 << 20) -> Iterator[list[
         size += len(text)
     if batch:
         yield batch
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of ``batches``, which are sorted by ``keys``, in tables that split no group of equal keys."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        last = [table[k][-1] for k in keys]
+        same = reduce(pc.and_, (pc.equal(table[k], value) for k, value in zip(keys, last)))
+        start = table.num_rows - pc.sum(same).as_py()
+        if start or (held and [held[0][k][0] for k in keys] != last):
+            yield pa.concat_tables([*held, table[:start]])
+            held = []
+        held.append(table[start:])
+    if held:
+        yield pa.concat_tables(held)
