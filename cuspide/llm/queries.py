@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from cuspide.llm import language_id, line_quality, warc
 from cuspide.llm.chat_roles import repair_roles
+from cuspide.llm.collocations import collocations
 from cuspide.llm.decontamination import find_contamination, is_contaminated
 from cuspide.llm.licenses import find_licenses
 from cuspide.llm.line_dedup import drop_common_lines
 from cuspide.llm.near_duplicates import Similarity, near_duplicates
 from cuspide.llm.packing import pack_documents
 from cuspide.llm.pseudonyms import count_personal, pseudonymised
+from cuspide.llm.vector_duplicates import near_duplicate_vectors
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -90,3 +92,13 @@ def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = "co
     """Every document with personal values replaced, and how many values were looked at."""
     docs = _table(spark, source_dir, "documents")
     return docs.select("doc_id", pseudonymised(F.col("text"), key).alias("text"), count_personal(F.col("text")).alias("n_values"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together most."""
+    return collocations(_table(spark, source_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per embedding, the number of others with its label and a cosine of at least 0.98, and its group."""
+    return near_duplicate_vectors(_table(spark, source_dir, "embeddings"))
