@@ -181,14 +181,13 @@ def fit(
     """
     features = F.pandas_udf(_features, "binary")
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    sample = []
-    for label in (0, 1):
-        own = marked.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_documents)
-        text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        text = text.where(F.length(F.regexp_replace("text", "[^\n]", "")) < max_lines)
-        rows = text.join(F.broadcast(own), "id").select("id", features(F.col("text").cast("binary")).alias("x"))
-        own_rows = sorted(rows.toLocalIterator(), key=lambda r: (r["id"], r["x"]))
-        sample += [(np.frombuffer(r["x"], dtype=np.float32).reshape(-1, N_FEATURES), label) for r in own_rows if r["x"]]
+    first = lambda label: marked.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_documents)
+    text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    text = text.where(F.length(F.regexp_replace("text", "[^\n]", "")) < max_lines)
+    rows = text.join(F.broadcast(first(0).unionByName(first(1))), "id")
+    rows = rows.select("label", "id", features(F.col("text").cast("binary")).alias("x"))
+    sample = sorted((r for r in rows.collect() if r["x"]), key=lambda r: (r["label"], r["id"], r["x"]))
+    sample = [(np.frombuffer(r["x"], dtype=np.float32).reshape(-1, N_FEATURES), r["label"]) for r in sample]
     if len({label for _, label in sample}) < 2:
         return ALL_CONTENT
     return _train(sample)
