@@ -18,6 +18,7 @@ only that column of the fact table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -384,11 +385,25 @@ def _write_keyed(
         ["benefit_order_detail_id", "professional_dim_id", "office_dim_id", "health_entity_dim_id", "nomenclator_dim_id"],
         start_after=max_key(warehouse.read_facts(), "benefit_order_detail_fact_id"),
     )
-    warehouse.update_quarantine(outcome)
-    warehouse.append_facts(with_ids, batch=batch_name, commit=commit, check=lambda b: audit_new_facts(b, warehouse))
+    batch = batch_name or uuid.uuid4().hex[:12]
+    warehouse.update_quarantine(outcome, batch)
+    warehouse.append_facts(with_ids, batch=batch, commit=commit, check=lambda b: audit_new_facts(b, warehouse))
     return FactLoadMetrics(window[0], window[1], counts["valid"], counts["invalid"], n_rejected, already_loaded)
 
 
+def with_professionals(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Facts with the ``line_id`` and ``professional_id`` they were loaded from."""
+    members = warehouse.read("professional_dim").select("professional_dim_id", "professional_id")
+    key = F.when(F.col("professional_dim_id") != -1, F.col("professional_dim_id"))
+    keyed = facts.withColumn("_member", spread_null_key(key, "benefit_order_detail_id")).drop("professional_dim_id")
+    return (
+        keyed.join(members.withColumnRenamed("professional_dim_id", "_member"), "_member", "left")
+        .drop("_member")
+        .withColumn("professional_id", F.coalesce("professional_id", F.lit(-1)).cast("long"))
+        .withColumnRenamed("benefit_order_detail_id", "line_id")
+    )
+
+
 def audit_new_facts(batch: DataFrame, warehouse: Warehouse) -> None:
     """Refuse a written fact batch with a repeated id, a NULL, or a key missing from its dimension."""
     from cuspide.operators.audit import IntegrityError
@@ -408,10 +423,11 @@ def load_facts(
     window: tuple[dt.date, dt.date] = SHIPPED_WINDOW,
     commit: bool = True,
     half_open: bool = False,
+    batch_name: str | None = None,
 ) -> FactLoadMetrics:
     """Load a service-date window of the order-line table (see ``load_lines``)."""
     lines = read_source(spark, source_dir, "order_lines")
-    return load_lines(spark, source_dir, warehouse, lines, window, commit=commit, half_open=half_open)
+    return load_lines(spark, source_dir, warehouse, lines, window, batch_name, commit, half_open)
 
 
 def _loaded_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Warehouse:

@@ -6,14 +6,16 @@ the numeric ``partition_column`` range into ``num_partitions`` queries, and
 filters and column selections of the DataFrame are pushed into them.  The
 result is cast to the same declared schema as the Parquet exports, so every
 extract works unchanged.  Credentials come from the caller's ``properties``.
+
+``lambda name: read_remote_table(spark, url, name, properties)`` is a source that every job
+takes in place of a folder.  Freeze it first (``cuspide.sources.frozen``), as its rows may change.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cuspide.sources.schemas import SOURCES
+from cuspide.sources.tables import typed
 
 
 def read_remote_table(
@@ -37,6 +39,4 @@ def read_remote_table(
             .option("upperBound", str(bounds[1]))
             .option("numPartitions", str(num_partitions))
         )
-    raw = reader.load()
-    lowered = {c.lower(): c for c in raw.columns}
-    return raw.select(*[F.col(lowered[f.name.lower()]).cast(f.dataType).alias(f.name) for f in SOURCES[name].fields])
+    return typed(reader.load(), name)

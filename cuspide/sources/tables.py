@@ -12,6 +12,7 @@ batches, or a hot key, never has to sit whole in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,40 @@ EARLY_EXTRACT = instant("2022-12-31 23:00")
 LATEST_EXTRACT = instant("2025-12-31 23:00")
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One operational table, read with its declared schema."""
+# Where jobs take their tables from: a folder of exports, or a function that
+# returns the table of a given name from any source that Spark can read.
+Source = str | Callable[[str], DataFrame]
+
+# The column that tells when a row became known; the other tables have none.
+KNOWN_SINCE = {**dict.fromkeys(BATCH_KEYS, "extracted_at"), "order_lines": "recorded_at", "reinvoicing_requests": "requested_at"}
+
+
+def read_source(spark: SparkSession, source_dir: Source, name: str) -> DataFrame:
+    """One operational table with its declared schema."""
+    if callable(source_dir):
+        return typed(source_dir(name), name)
     return spark.read.schema(SOURCES[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def typed(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the declared columns of table ``name``; letter case and order of columns don't matter."""
+    found = {c.lower(): c for c in rows.columns}
+    missing = [f.name for f in SOURCES[name].fields if f.name.lower() not in found]
+    if missing:
+        raise ValueError(f"{name} has no column {', '.join(missing)}")
+    return rows.select(*[F.col(f"`{found[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in SOURCES[name].fields])
+
+
+def source_as_of(spark: SparkSession, source_dir: Source, as_of: dt.datetime) -> Source:
+    """The source as it was known at an instant: later batches, lines and requests are left out."""
+
+    def table(name: str) -> DataFrame:
+        rows = read_source(spark, source_dir, name)
+        return rows.filter(F.col(KNOWN_SINCE[name]) <= ts_literal(as_of)) if name in KNOWN_SINCE else rows
+
+    return table
+
+
 def ts_literal(value: dt.datetime) -> Column:
     """A timestamp literal for a timezone-aware instant."""
     return F.lit(value).cast("timestamp")

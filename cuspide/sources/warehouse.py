@@ -139,17 +139,18 @@ class Warehouse:
     def fact_batches(self) -> list[str]:
         return [e["batch"] for e in self._entries(FACT)]
 
-    def read_facts(self) -> DataFrame:
-        """Facts of committed batches only."""
+    def read_facts(self, with_batch: bool = False) -> DataFrame:
+        """Facts of committed batches only; ``with_batch`` adds each one's ``load_batch``."""
         batches = self.fact_batches()
+        shown = [*columns(FACT), *(["load_batch"] if with_batch else [])]
         if not batches:
-            return self.spark.createDataFrame([], WAREHOUSE[FACT])
+            return self.spark.createDataFrame([], WAREHOUSE[FACT]).withColumn("load_batch", F.lit("")).select(*shown)
         schema = T.StructType(
             [f for f in WAREHOUSE[FACT].fields if f.name != "period_dim_id"]
             + [T.StructField("load_batch", T.StringType()), T.StructField("period_dim_id", T.LongType())]
         )
         facts = self.spark.read.schema(schema).option("basePath", self.fact_path).parquet(self.fact_path)
-        return facts.filter(F.col("load_batch").isin(*batches)).select(*columns(FACT))
+        return facts.filter(F.col("load_batch").isin(*batches)).select(*shown)
 
     def append_facts(
         self,
@@ -193,6 +194,20 @@ class Warehouse:
             self._record(FACT, path, batch, written)
         return batch, written
 
+    # -- tables that only grow -------------------------------------------
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table of their own schema and return them as written."""
+        path = f"{self.root}/{table}/batch-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        self._record(table, path, None, written.count())
+        return written
+
+    def read_appended(self, table: str, schema: str) -> DataFrame:
+        """All rows that were added to a table."""
+        paths = [e["path"] for e in self._entries(table) if e["rows"]]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     # -- quarantine -----------------------------------------------------
     @property
     def quarantine_path(self) -> str:
@@ -204,19 +219,25 @@ class Warehouse:
             T.StructField("professional_id", T.LongType()),
             T.StructField("reason", T.StringType()),
             T.StructField("entry", T.LongType()),
+            T.StructField("fact_batch", T.StringType()),
         ]
     )
 
     def _quarantine_entries(self) -> DataFrame:
-        """Each line and professional's latest entry; one without a reason says that the row was accepted."""
+        """Each line and professional's latest entry; one without a reason says that the row was accepted.
+
+        Entries count from the moment their fact batch is committed, as its facts do.
+        """
         entries = read_if_written(self.spark, self.quarantine_path, self._QUARANTINE)
+        batches = self.spark.createDataFrame([(b,) for b in self.fact_batches()], "fact_batch string")
+        entries = entries.join(batches, "fact_batch", "left_semi")
         latest = F.max(F.struct(F.coalesce("entry", F.lit(0)).alias("entry"), "reason")).alias("last")
         return entries.groupBy("line_id", "professional_id").agg(latest).select(
             "line_id", "professional_id", "last.reason", "last.entry"
         )
 
-    def update_quarantine(self, outcome: DataFrame) -> None:
-        """Record a load's outcome (line_id, professional_id, reason; no reason: accepted).
+    def update_quarantine(self, outcome: DataFrame, batch: str) -> None:
+        """Record the outcome of loading ``batch`` (line_id, professional_id, reason; no reason: accepted).
 
         Only what changes is appended: new rejections, new reasons, and the
         acceptance of rows rejected before.
@@ -225,9 +246,9 @@ class Warehouse:
         joined = outcome.join(known, ["line_id", "professional_id"], "left")
         changed = joined.filter(~F.col("reason").eqNullSafe(F.col("old_reason")))
         entry = F.coalesce("entry", F.lit(0)) + 1
-        changed.select("line_id", "professional_id", "reason", entry.alias("entry")).write.mode("append").parquet(
-            self.quarantine_path
-        )
+        changed.select(
+            "line_id", "professional_id", "reason", entry.alias("entry"), F.lit(batch).alias("fact_batch")
+        ).write.mode("append").parquet(self.quarantine_path)
 
     def read_quarantine(self) -> DataFrame:
         """Rejected fact rows that no later load accepted, with their latest reason."""
