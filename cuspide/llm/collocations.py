@@ -67,7 +67,7 @@ class _Words:
         mixed = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[1:] * np.uint64(0xC2B2AE3D27D4EB4F))
         return np.append(np.where(full[:-1] & full[1:], (mixed >> np.uint64(32)).astype(np.int64), -1), -1)
 
-    def records(self, joined: np.ndarray, size: int, most: int = 100_000) -> Iterator[pa.Array]:
+    def records(self, joined: np.ndarray, size: int, most: int = 25_000) -> Iterator[pa.Array]:
         """Per word ``joined`` to the next one, it and the words joined to it, as ``size`` tab-separated fields, some empty."""
         breaks = np.where(joined, len(joined), np.arange(len(joined)))
         until = np.minimum.accumulate(breaks[::-1])[::-1]
@@ -88,7 +88,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar,
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for part in slices((t.as_py() for t in texts), 4 << 20):
+            for part in slices(t.as_py() for t in texts):
                 yield lang, _Words(lang.as_py(), part)
 
 
