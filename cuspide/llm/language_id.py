@@ -25,7 +25,12 @@ from pyspark.sql import functions as F
 from cuspide.llm.frames import slices
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+# Besides letters, some number forms such as fractions.
+_LETTER_LIKE = re.compile(r"[^\W\d_]")
+
+
+def _has_letter(text: str) -> bool:
+    return any(found.group().isalpha() for found in _LETTER_LIKE.finditer(text))
 
 
 def _folding() -> tuple[np.ndarray, int]:
@@ -125,7 +130,7 @@ def _predict(texts: list[bytes], model: CodeLengths) -> pd.DataFrame:
     bits = np.add.reduceat(model.bits[_codes(texts + [b""])], _starts(texts), axis=0, dtype=np.float64)
     best = bits.argmin(axis=1)
     score = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-    known = np.array([bool(_LETTER.search(t.decode("utf-8", "replace"))) for t in texts])
+    known = np.array([_has_letter(t.decode("utf-8", "replace")) for t in texts])
     return pd.DataFrame({
         "lang_pred": np.where(known, np.array(model.languages, dtype=object)[best], UNKNOWN),
         "score": np.where(known, score, 0.0),
