@@ -331,7 +331,7 @@ def state_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
         "state",
         "lines",
         "gross",
-        is_billable("state").alias("billable"),
+        F.coalesce(is_billable("state"), F.lit(False)).alias("billable"),
         (F.col("lines") / F.sum("lines").over(per_month)).cast("double").alias("share"),
     )
 
@@ -341,7 +341,7 @@ WITH g AS (
   SELECT date_trunc('month', service_date)::DATE AS month, state, count(*) AS lines,
          CAST(sum(medical_amount) AS DECIMAL(28, 4)) AS gross
   FROM order_lines WHERE service_date IS NOT NULL GROUP BY ALL)
-SELECT month, state, lines, gross, state IN (3, 4, 5, 7, 8, 10, 11) AS billable,
+SELECT month, state, lines, gross, coalesce(state IN (3, 4, 5, 7, 8, 10, 11), false) AS billable,
        lines / sum(lines) OVER (PARTITION BY month) AS share
 FROM g
 """
