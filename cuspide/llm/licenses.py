@@ -1,9 +1,11 @@
 """Finds licence texts and notices in documents by the word pairs they share with templates.
 
 Texts are normalised to lower-case words, and their similarity is the Dice coefficient
-of their sets of word pairs.  Wherever a document has a distinctive word pair of a
-template, the words that would line up with the whole template are compared with it, and so are
-the sentence, line and paragraph around the pair and the whole text, so a notice is
+of their sets of word pairs.  A text that is similar enough to a template lacks at most a
+known number of its pairs.  So each template has marks, its most distinctive pairs and
+somewhat more of them than that number, and only documents that hold the difference are looked at.  There
+the words that line up with the whole template around its marks are compared with it, and so are
+the sentence, line and paragraph around them and the whole text, so a notice is
 found on its own and inside other text.  Where templates match at overlapping places, the
 most similar one counts.  Everything is built from DataFrame functions.
 """
@@ -14,13 +16,12 @@ import math
 import re
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuspide.llm.frames import written
 from cuspide.llm.license_templates import TEMPLATES
 
-#: Distinctive pairs of a long template; short ones have as many as no similar text can lack.
-MARKS = 12
 _SPAN = "struct<dice: double, size: int, first: int, end: int, license: string>"
 
 
@@ -30,29 +31,25 @@ def word_pairs(words: Column) -> Column:
     return F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
-def _templates(templates: list[tuple[str, str]], percent: int) -> list[tuple]:
-    """Per template: licence, number of words, word pairs, least and most pairs of a similar text, marks and their places."""
+def _templates(templates: list[tuple[str, str]], percent: int) -> tuple[list[tuple], list[tuple]]:
+    """Templates (number, licence, words, pairs, least and most pairs of a similar text, marks it must hold) and marks.
+
+    A mark is a pair with the number of its template and its place there.
+    """
     split = [(name, re.sub(r"[^a-z0-9]+", " ", text.lower()).split()) for name, text in templates]
     common = Counter(word for _, words in split for word in words)
-    rows = []
-    for name, words in split:
+    rows, marks = [], []
+    for number, (name, words) in enumerate(split):
         places = {}
         for k, pair in enumerate(zip(words, words[1:])):
-            places.setdefault(pair, []).append(k)
+            places.setdefault(pair, k)
         low, high = math.ceil(percent * len(places) / (200 - percent)), (200 - percent) * len(places) // percent
-        once = [pair for pair, at in places.items() if len(at) == 1]
-        rarest = sorted(once, key=lambda pair: (common[pair[0]] * common[pair[1]], -len("".join(pair)), pair))
-        lacking = len(places) - low
-        if lacking < MARKS:
-            marks = rarest[: lacking + 1]
-        else:
-            # One from each part of the text, so that no single change takes them all.
-            parts = {}
-            for pair in rarest:
-                parts.setdefault(places[pair][0] * MARKS // len(words), pair)
-            marks = list(parts.values())
-        rows.append((name, len(words), [" ".join(p) for p in places], max(1, low), high, {" ".join(p): places[p][0] for p in marks}))
-    return rows
+        rarest = sorted(places, key=lambda pair: (common[pair[0]] * common[pair[1]], -len("".join(pair)), pair))
+        needed = 1 + len(places) // 6
+        chosen = rarest[: len(places) - low + needed]
+        marks += [(" ".join(pair), number, places[pair]) for pair in chosen]
+        rows.append((number, name, len(words), [" ".join(p) for p in places], max(1, low), high, needed))
+    return rows, marks
 
 
 def _words(text: Column) -> Column:
@@ -74,40 +71,60 @@ def find_licenses(
 
     Null and empty texts hold no licence.  Rows that repeat an id count as one document.
     """
-    rows = _templates(templates, min_percent)
-    schema = "license string, n_words int, template array<string>, low int, high int, marks map<string, int>"
-    known = docs.sparkSession.createDataFrame(rows, schema)
-    marks = sorted({mark for row in rows for mark in row[-1]})
+    spark = docs.sparkSession
+    rows, marks = _templates(templates, min_percent)
+    schema = "number int, license string, n_words int, template array<string>, low int, high int, needed int"
+    known = F.broadcast(spark.createDataFrame(rows, schema))
+    marks_of = F.broadcast(spark.createDataFrame(marks, "pair string, number int, place int"))
 
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("row"), _words(F.col(text_col)).alias("text"))
-    texts = texts.where(F.concat(F.translate("text", "\n", ""), F.lit(" ")).rlike(rf"\b(?:{'|'.join(marks)}) "))
     starts = lambda mark: F.filter(F.transform(F.split("text", " "), lambda w, k: F.when(w.startswith(mark), k)), lambda k: k.isNotNull())
     words = F.split(F.translate("text", "\n", ""), " ")
-    met = F.filter(F.transform(word_pairs(words), lambda p, k: F.struct(p.alias("pair"), k.alias("at"))), lambda m: m["pair"].isin(marks))
-    texts = texts.select("id", "row", words.alias("words"), starts("\n").alias("lines"), starts("\n\n").alias("paragraphs"), met.alias("met"))
-    both = texts.join(F.broadcast(known), F.arrays_overlap(F.col("met.pair"), F.map_keys("marks")))
-
+    texts = texts.withColumn("words", words).withColumn("met", _places_of(word_pairs(F.col("words")), {mark[0] for mark in marks}))
+    texts = texts.where(F.size("met") > 0)
+    texts = texts.select("id", "row", "words", starts("\n").alias("lines"), starts("\n\n").alias("paragraphs"), "met")
+    texts = written(texts.dropDuplicates(["id", "row"]), "licence-candidates")
+
+    # Marks that agree on where the template would start stand for one place.
+    hits = texts.select("id", "row", F.explode("met").alias("m")).select("id", "row", "m.*").join(marks_of, "pair")
+    hits = hits.groupBy("id", "row", "number", (F.col("at") - F.col("place")).alias("start"))
+    hits = hits.agg(F.count("*").alias("votes"), F.min("at").alias("from"), F.max("at").alias("to")).join(known, "number")
+    # Long templates can start at many slightly different places of an edited copy; the likeliest of each stretch does.
+    stretch = F.floor(F.col("start") / F.greatest(F.floor(F.col("n_words") / 8), F.lit(1)))
+    likeliest = F.max(F.struct("votes", "start", "from", "to")).alias("likeliest")
+    hits = hits.groupBy("id", "row", "number", "needed", stretch.alias("stretch")).agg(F.sum("votes").alias("votes"), likeliest)
+    hits = hits.groupBy("id", "row", "number", "needed").agg(F.sum("votes").alias("votes"), F.collect_list("likeliest").alias("starts"))
+    hits = hits.where("votes >= needed").select(F.col("id").alias("hit_id"), F.col("row").alias("hit_row"), "number", "starts")
+
+    both = texts.drop("met").join(hits, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("row") == F.col("hit_row"))).join(known, "number")
     found = both.select("id", "row", _similar_spans(min_percent).alias("spans")).where(F.size("spans") > 0)
     best = found.groupBy("id", "row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     places = best.select("id", F.explode(_apart(F.col("spans"))).alias("place")).select("id", "place.license", "place.dice")
     return places.groupBy("id", "license").agg(F.max("dice").alias("dice"), F.count("*").alias("places")).withColumnRenamed("id", id_col)
 
 
+def _places_of(pairs: Column, wanted: set[str]) -> Column:
+    """The wanted word pairs (ASCII letters and digits only) among ``pairs``, and where they stand."""
+    placed = F.transform(pairs, lambda p, k: F.struct(p.alias("pair"), k.alias("at")))
+    return F.filter(placed, lambda m: m["pair"].isin(sorted(wanted)))
+
+
 def _similar_spans(min_percent: int) -> Column:
     """The parts of a document that are similar enough to a template."""
     n = F.size("words")
 
     def around(m: Column) -> Column:
-        start = m["at"] - F.element_at("marks", m["pair"])
-        before = lambda breaks: F.coalesce(F.array_max(F.filter(breaks, lambda b: b <= m["at"])), F.lit(0))
-        after = lambda breaks: F.coalesce(F.array_min(F.filter(breaks, lambda b: b > m["at"] + 1)), n)
-        firsts = F.array_distinct(F.array(F.greatest(start, F.lit(0)), before("lines"), before("paragraphs"), F.lit(0)))
-        ends = F.array_distinct(F.array(F.least(start + F.col("n_words"), n), after("lines"), after("paragraphs"), n))
-        return F.flatten(F.transform(firsts, lambda a: F.transform(ends, lambda b: F.struct(a.alias("first"), b.alias("end")))))
-
-    marked = F.filter("met", lambda m: F.map_contains_key("marks", m["pair"]))
+        before = lambda breaks: F.coalesce(F.array_max(F.filter(breaks, lambda b: b <= m["from"])), F.lit(0))
+        after = lambda breaks: F.coalesce(F.array_min(F.filter(breaks, lambda b: b > m["to"] + 1)), n)
+        firsts = F.array_distinct(F.array(F.greatest(m["start"], F.lit(0)), before("lines"), before("paragraphs"), F.lit(0)))
+        ends = F.array_distinct(F.array(F.least(m["start"] + F.col("n_words"), n), after("lines"), after("paragraphs"), n))
+        spans = F.flatten(F.transform(firsts, lambda a: F.transform(ends, lambda b: F.struct(a.alias("first"), b.alias("end")))))
+        # Without what was altered before the first mark and after the last, as another template might fit by chance.
+        return F.array_append(spans, F.struct(m["from"].alias("first"), (m["to"] + 2).alias("end")))
+
     # Far longer parts only match if they repeat themselves, and then hold a shorter one that does.
-    sized = F.filter(F.array_distinct(F.flatten(F.transform(marked, around))), lambda s: (s["end"] - s["first"]).between(F.col("low") + 1, 2 * F.col("high") + 1))
+    parts = F.array_distinct(F.flatten(F.transform("starts", around)))
+    sized = F.filter(parts, lambda s: (s["end"] - s["first"]).between(F.col("low") + 1, 2 * F.col("high") + 1))
 
     def compared(s: Column) -> Column:
         pairs = F.array_distinct(word_pairs(F.slice("words", s["first"] + 1, s["end"] - s["first"])))

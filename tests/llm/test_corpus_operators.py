@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cuspide.llm import chat_roles, decontamination, language_id, licenses, line_dedup, line_quality
 from cuspide.llm import near_duplicates, packing, pseudonyms, warc
+from cuspide.llm.license_texts import FULL_TEXTS
 
 ODD = [None, "", " \n\t\n", "word " * 20_000, "same text", "same text"]
 
@@ -231,3 +233,35 @@ def test_archives_read_back_by_index(spark):
         "4": ("revisit", "<urn:page:5>", 0), "5": ("response", None, 0),
     }
     assert got["<urn:page:3>"].payload.decode() == rows[2][2]
+
+
+@pytest.mark.parametrize("changed", ["rarest", "spread", "first"])
+def test_full_texts_changed_anywhere_are_found_under_their_own_name(documents, changed):
+    """Compares every altered full text with all templates; the replaced words are made up for the test."""
+    def pairs(text):
+        words = re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
+        return set(zip(words, words[1:]))
+
+    def dice(a, b):
+        return 2 * len(a & b) / (len(a) + len(b))
+
+    known = [(name, pairs(text)) for name, text in licenses.TEMPLATES]
+    count = Counter(word for _, text in licenses.TEMPLATES for word in re.findall("[a-z0-9]+", text.lower()))
+    texts, expected = [], []
+    for name, text in FULL_TEXTS.items():
+        words = re.findall("[a-z0-9]+", text.lower())
+        changes = len(pairs(text)) // 12
+        order = {"rarest": sorted(range(len(words)), key=lambda k: count[words[k]]), "spread": range(0, len(words), len(words) // changes), "first": range(len(words))}
+        for k in list(order[changed])[:changes]:
+            words[k] = f"changed{k}"
+        altered = pairs(" ".join(words))
+        best = max(dice(altered, template) for _, template in known)
+        if best >= 0.8:
+            texts.append(" ".join(words))
+            expected.append({n for n, template in known if dice(altered, template) == best})
+    assert len(texts) > 12
+    got = {}
+    for r in licenses.find_licenses(documents(texts)).collect():
+        got.setdefault(r.doc_id, set()).add(r.license)
+    missed = {k: (names, got.get(k)) for k, names in enumerate(expected) if not names & got.get(k, set())}
+    assert not missed
