@@ -79,7 +79,9 @@ def common_lines(texts: DataFrame, text_col: str, min_docs: int, batches: int) -
     h1, h2 = wide_hash(F.col("key"))
     # The text decides a document's batch, so a batch is the same when a task is repeated.
     counts = key.select(F.pmod("text_hash", F.lit(batches)).alias("batch"), h1.alias("h1"), h2.alias("h2"))
-    counts = written(counts.groupBy("batch", *HASH).agg(F.count("*").alias("docs")), "line-counts")
+    counts = counts.groupBy("batch", *HASH).agg(F.count("*").alias("docs"))
+    # Sorted files, so that reading one batch skips the pages of the others.
+    counts = written(counts.sortWithinPartitions("batch"), "line-counts")
     runs = LineRuns(texts.sparkSession, min_docs)
     for batch in range(batches):
         runs.add(counts.where(F.col("batch") == batch).drop("batch"))
@@ -91,7 +93,7 @@ def drop_common_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_docs: int = 10,
-    batches: int = 2,
+    batches: int = 8,
     n_lines: str = "n_lines",
     n_dropped: str = "n_dropped",
 ) -> DataFrame:

@@ -39,6 +39,35 @@ def test_runs_keep_counts_over_many_batches(spark):
     assert [tuple(r) for r in runs.common().collect()] == [(1, 1)]
 
 
+def test_lines_known_to_be_common_are_left_out_of_later_runs(documents, monkeypatch):
+    """By default, batches fill levels, levels are compacted, and what that finds is not stored again."""
+    added, compacted = [], []
+    add, compact = line_dedup.LineRuns.add, line_dedup.LineRuns._compact
+
+    def watched_add(runs, batch):
+        known = {tuple(r) for r in runs.known.collect()}
+        add(runs, batch)
+        if runs.levels[0]:
+            added.append((known, {(r.h1, r.h2) for r in runs.levels[0][-1].collect()}))
+
+    monkeypatch.setattr(line_dedup.LineRuns, "add", watched_add)
+    monkeypatch.setattr(line_dedup.LineRuns, "_compact", lambda runs, *levels: (compacted.append(levels), compact(runs, *levels)))
+    texts = [f"own {k}\nshared" for k in range(200)]
+    got = line_dedup.drop_common_lines(documents(texts)).collect()
+    assert {r.text for r in got} == {f"own {k}" for k in range(200)}
+    assert compacted.count((0, 1)) > 1
+    later = [(known, run) for known, run in added if known]
+    assert later and not any(known & run for known, run in later)
+
+
+def test_one_of_repeated_rows_stays(documents):
+    text = " ".join(words(1, 40))
+    docs = documents([text, "other text", None, ""])
+    kept = near_duplicates.drop_near_duplicates(docs.unionByName(docs)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept if r.text) == [(0, text), (1, "other text")]
+    assert {r.doc_id for r in kept} == {0, 1, 2, 3}
+
+
 def test_contamination_is_found_and_cut(spark, documents):
     item, short = words(1, 20), words(2, 3)
     items = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(short)), (9, None), (10, "?!")], "item_id long, text string")
