@@ -241,6 +241,15 @@ def _with_rest(members: DataFrame, sketches: DataFrame, like: Similarity) -> Dat
 def drop_near_duplicates(
     docs: DataFrame, like: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id."""
-    gone = near_duplicates(docs, like, id_col, text_col).where("NOT kept").select(F.col(id_col).alias("gone"))
-    return docs.join(gone, docs[id_col] == gone["gone"], "left_anti")
+    """``docs`` with one document of each component, the one with the smallest id.
+
+    Of rows that repeat both id and text one stays, whatever their other columns
+    hold.  Documents without an id, and empty ones under different ids, all stay.
+    """
+    found = written(near_duplicates(docs, like, id_col, text_col), "duplicates")
+    gone = found.where("NOT kept").select(F.col(id_col).alias("gone"))
+    docs = docs.join(gone, docs[id_col] == gone["gone"], "left_anti")
+    repeated = found.where("kept").groupBy(F.col(id_col).alias("again")).count().where("again IS NOT NULL AND count > 1")
+    same = docs[id_col] == repeated["again"]
+    once, again = docs.join(repeated, same, "left_anti"), docs.join(repeated, same, "left_semi")
+    return once.unionByName(again.dropDuplicates([id_col, text_col]))
