@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,8 +90,13 @@ def licensed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_licenses(_table(spark, source_dir, "documents"))
 
 
-def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = "corpus") -> DataFrame:
-    """Every document with personal values replaced, and how many values were looked at."""
+def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with personal values replaced, and how many values were looked at.
+
+    The secret key is ``key`` or the session's setting ``spark.cuspide.pseudonymKey``.  Without
+    either, a new random key links equal values within this result only.
+    """
+    key = key or spark.conf.get("spark.cuspide.pseudonymKey", None) or secrets.token_hex(32)
     docs = _table(spark, source_dir, "documents")
     return docs.select("doc_id", pseudonymised(F.col("text"), key).alias("text"), count_personal(F.col("text")).alias("n_values"))
 
