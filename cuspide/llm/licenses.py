@@ -80,9 +80,10 @@ def find_licenses(
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("row"), _words(F.col(text_col)).alias("text"))
     starts = lambda mark: F.filter(F.transform(F.split("text", " "), lambda w, k: F.when(w.startswith(mark), k)), lambda k: k.isNotNull())
     words = F.split(F.translate("text", "\n", ""), " ")
-    texts = texts.withColumn("words", words).withColumn("met", _places_of(word_pairs(F.col("words")), {mark[0] for mark in marks}))
-    texts = texts.where(F.size("met") > 0)
-    texts = texts.select("id", "row", "words", starts("\n").alias("lines"), starts("\n\n").alias("paragraphs"), "met")
+    # An array of one, so that a text's words are split once and not for each use.
+    met = F.transform(F.array(words), lambda w: _places_of(word_pairs(w), {mark[0] for mark in marks}))[0]
+    texts = texts.withColumn("met", met).where(F.size("met") > 0)
+    texts = texts.select("id", "row", words.alias("words"), starts("\n").alias("lines"), starts("\n\n").alias("paragraphs"), "met")
     texts = written(texts.dropDuplicates(["id", "row"]), "licence-candidates")
 
     # Marks that agree on where the template would start stand for one place.
