@@ -153,22 +153,29 @@ def forecast_office_billing(spark: SparkSession, source_dir: str, horizon: int =
 
 
 def patient_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per patient: visit days, lines, spend, procedure-chapter mix and recency."""
+    """Per patient: visit days, lines, spend, procedure-chapter mix and recency.
+
+    The billed lines are joined once: their totals per patient are written, and read from there on.
+    """
     lines = billed_lines(spark, source_dir).join(
         order_patients(spark, source_dir).filter(F.col("patient_id").isNotNull()).select("order_id", "patient_id"),
         "order_id",
     )
     codes = source_snapshot(spark, source_dir, "nomenclators", None).select("nomenclator_id", "chapter_id")
     lines = lines.join(codes, "nomenclator_id", "left")
-    last_day = lines.agg(F.max("service_date")).first()[0]
-    per_patient = lines.groupBy("patient_id").agg(
-        F.count_distinct("service_date").alias("visit_days"),
+    # A patient has few days and chapters; counting both as distinct would shuffle every line three times.
+    totals = lines.groupBy("patient_id").agg(
+        F.size(F.collect_set("service_date")).cast("long").alias("visit_days"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("net").cast("double").alias("spend"),
-        F.count_distinct("chapter_id").alias("chapters"),
-        F.datediff(F.lit(last_day), F.max("service_date")).alias("recency_days"),
+        F.size(F.collect_set("chapter_id")).cast("long").alias("chapters"),
+        F.max("service_date").alias("last_visit"),
     )
-    return per_patient
+    path = new_path(spark, "patient-features")
+    totals.write.parquet(path)
+    per_patient = spark.read.schema(totals.schema).parquet(path)
+    last_day = per_patient.agg(F.max("last_visit")).first()[0]
+    return per_patient.withColumn("recency_days", F.datediff(F.lit(last_day), "last_visit")).drop("last_visit")
 
 
 def patient_segments(spark: SparkSession, source_dir: str, segments: int = 4, seed: int = 7) -> DataFrame:
