@@ -274,3 +274,13 @@ def test_version_change_at_midnight(spark, scratch, half_open):
     offices = {r["office_dim_id"]: r["name"] for r in wh.read("office_dim").collect()}
     names = sorted(offices[f["office_dim_id"]] for f in wh.read_facts().collect())
     assert names == (["Norte III"] if half_open else ["Norte", "Norte III"])
+
+
+def test_large_loads_join_each_table_once(spark, scratch):
+    source = write_sources(spark, f"{scratch}/src", _world(VARIATIONS))
+    lines = FA._in_window(FA.read_source(spark, source, "order_lines"), FA.SHIPPED_WINDOW)
+    few = FA.staged_fact_rows(spark, source, lines, few=True)
+    most = FA.staged_fact_rows(spark, source, lines, few=False)
+    assert sorted(map(repr, most.collect())) == sorted(map(repr, few.collect()))
+    plan = most._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan
