@@ -284,3 +284,14 @@ def test_large_loads_join_each_table_once(spark, scratch):
     assert sorted(map(repr, most.collect())) == sorted(map(repr, few.collect()))
     plan = most._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" not in plan
+
+
+def test_key_audit_does_not_multiply_fact_rows(spark, loaded):
+    from cuspide.operators.generators import period_dim
+    from cuspide.plans.audits import fact_key_audit
+
+    _, wh, _ = loaded
+    tables = {t: wh.read(t) for t in D.SOURCED + D.GENERATED}
+    tables["period_dim"] = period_dim(tables["time_dim"])
+    audit = fact_key_audit(wh.read_facts(), tables, "benefit_order_detail_fact_id")
+    assert "explode" not in audit._jdf.queryExecution().optimizedPlan().toString()
