@@ -295,3 +295,43 @@ def test_key_audit_does_not_multiply_fact_rows(spark, loaded):
     tables["period_dim"] = period_dim(tables["time_dim"])
     audit = fact_key_audit(wh.read_facts(), tables, "benefit_order_detail_fact_id")
     assert "explode" not in audit._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_members_are_looked_up_before_they_meet_the_lines(spark, loaded):
+    source, wh, _ = loaded
+    lines = FA._in_window(FA.read_source(spark, source, "order_lines"), FA.SHIPPED_WINDOW)
+    staged = FA.staged_fact_rows(spark, source, lines, few=False, warehouse=wh)
+    for dim, key in (("patient_dim", "patient_id"), ("professional_dim", "professional_id")):
+        ids = {r[key]: r[f"{dim}_id"] for r in wh.read(dim).collect()}
+        rows = staged.select(key, f"{dim}_id").collect()
+        assert rows and all(r[1] == ids.get(r[0]) for r in rows)
+
+
+def test_only_suspect_values_are_joined_with_their_requests(spark, scratch):
+    def suspect(name, line):
+        source = write_sources(spark, f"{scratch}/{name}", _world([{}, line]))
+        lines = FA.read_source(spark, source, "order_lines")
+        return FA._may_have_problems(lines, FA.live_deductions(spark, source))
+
+    assert not suspect("plain", {"requests": [("20", False)]})
+    assert suspect("no-amount", {"amount": None})
+    assert suspect("many", {"quantity": Decimal(2**31)})
+    # Neither value is too large, but their difference is.
+    assert suspect("difference", {"amount": Decimal("-50000000"), "requests": [("50000000", False)]})
+    assert suspect("request", {"amount": Decimal("-30000000"), "requests": [("70000000", False)]})
+
+
+def test_sector_numbers_are_recognised_without_casts(spark):
+    from cuspide.functions.tooth import tooth_location
+
+    teeth = ["1", "06", " 3 ", "7", "0", "11", "SM", "", None, "1x", "99999999999"]
+    rows = spark.createDataFrame([(t, None, None) for t in teeth], "tooth_piece string, tooth_face string, tooth_sector string")
+    located = rows.select("tooth_piece", *tooth_location())
+    assert "cast" not in located._jdf.queryExecution().optimizedPlan().toString().lower()
+    found = {r.tooth_piece: (r.piece, r.sector) for r in located.collect()}
+    none, no_sector = "Sin pieza", "Sin sector"
+    assert found == {
+        "1": (none, "SD"), "06": (none, no_sector), " 3 ": (none, "SI"), "7": ("7", no_sector), "0": ("0", no_sector),
+        "11": ("11", no_sector), "SM": (none, "SA"), "": (none, no_sector), None: (none, no_sector),
+        "1x": ("1x", no_sector), "99999999999": ("99999999999", no_sector),
+    }
