@@ -15,6 +15,9 @@ from cuspide.session import new_path
 #: The six ASCII white-space characters.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+#: Size of the bitmap that tells which keys may be among others.
+FILTER_BITS = 1 << 24
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -37,6 +40,25 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def maybe_among(df: DataFrame, key: str, keys: DataFrame, flag: str) -> DataFrame:
+    """``df`` with a boolean ``flag``: false only if ``key`` is certainly not in ``keys``, a table of one column.
+
+    Every task gets a bitmap of fixed size, so rows that a join with few ``keys`` would not
+    change need not travel to it.  With very many keys most bits are set and most rows travel.
+    """
+
+    def bit(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+    word, held, at = (unused_name(df, stem) for stem in ("word", "held", "at"))
+    bits = keys.select(bit(keys.columns[0]).alias(at))
+    mask = F.expr(f"bit_or(shiftleft(1L, cast({at} % 64 AS int)))")
+    words = bits.groupBy(F.floor(F.col(at) / 64).alias(word)).agg(mask.alias(held))
+    marked = df.withColumn(at, bit(key)).withColumn(word, F.floor(F.col(at) / 64)).join(F.broadcast(words), word, "left")
+    found = F.expr(f"coalesce(shiftright({held}, cast({at} % 64 AS int)) & 1L, 0L) = 1L")
+    return marked.select(*df.columns, found.alias(flag))
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character left alone."""
     only_ascii = F.length(text) == F.octet_length(text)

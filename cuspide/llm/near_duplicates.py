@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuspide.llm.frames import written
+from cuspide.llm.frames import maybe_among, unused_name, written
 
 SIGNATURE = "n long, s1 long, s2 long, bands array<long>, sketch array<long>, parity array<long>"
 SKETCH_BITS = 512
@@ -121,7 +121,10 @@ def similar(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, like: Simil
     """Those of ``pairs`` (a, b) whose shingle sets are similar enough; a table of its own."""
     for side in "ab":
         pairs = pairs.join(sketches.select(F.col("id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in BITMAPS)), side)
-    pairs = pairs.where(_may_match("a_", "b_", like)).select("a", "b")
+    pairs = written(pairs.where(_may_match("a_", "b_", like)).select("a", "b"), "pairs")
+    # Only texts that are in a pair travel.
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    texts = maybe_among(texts, "id", paired, "paired").where("paired")
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
 
@@ -246,10 +249,13 @@ def drop_near_duplicates(
     Of rows that repeat both id and text one stays, whatever their other columns
     hold.  Documents without an id, and empty ones under different ids, all stay.
     """
-    found = written(near_duplicates(docs, like, id_col, text_col), "duplicates")
-    gone = found.where("NOT kept").select(F.col(id_col).alias("gone"))
-    docs = docs.join(gone, docs[id_col] == gone["gone"], "left_anti")
-    repeated = found.where("kept").groupBy(F.col(id_col).alias("again")).count().where("again IS NOT NULL AND count > 1")
-    same = docs[id_col] == repeated["again"]
-    once, again = docs.join(repeated, same, "left_anti"), docs.join(repeated, same, "left_semi")
-    return once.unionByName(again.dropDuplicates([id_col, text_col]))
+    found = written(near_duplicates(docs, like, id_col, text_col), "duplicates").where(F.col(id_col).isNotNull())
+    ids = found.groupBy(F.col(id_col).alias("changed")).agg(F.every("kept").alias("stays"), F.count("*").alias("rows"))
+    ids = written(ids.where("NOT stays OR rows > 1"), "changed")
+    # Documents under other ids stay where they are; the rest meets the ids that go or are repeated.
+    flag = unused_name(docs, "flag")
+    split = maybe_among(docs, id_col, ids.select("changed"), flag)
+    rest, docs = split.where(~F.col(flag)).drop(flag), split.where(flag).drop(flag)
+    same = docs[id_col] == ids["changed"]
+    once, again = docs.join(ids, same, "left_anti"), docs.join(ids.where("stays"), same, "left_semi")
+    return rest.unionByName(once).unionByName(again.dropDuplicates([id_col, text_col]))

@@ -294,3 +294,27 @@ def test_full_texts_changed_anywhere_are_found_under_their_own_name(documents, c
         got.setdefault(r.doc_id, set()).add(r.license)
     missed = {k: (names, got.get(k)) for k, names in enumerate(expected) if not names & got.get(k, set())}
     assert not missed
+
+
+def test_only_rows_that_may_match_travel(spark):
+    from cuspide.llm.frames import maybe_among
+
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "'x' AS word")
+    marked = maybe_among(rows, "doc_id", spark.range(0, 20_000, 100), "flag").where("flag")
+    found = {r.doc_id for r in marked.collect()}
+    assert marked.columns == ["doc_id", "word", "flag"]
+    assert found >= set(range(0, 20_000, 100)) and len(found) < 220
+
+
+def test_documents_without_copies_are_not_sent_to_a_join(spark, documents):
+    docs = documents([" ".join(words(k, 40)) for k in range(50)] + [" ".join(words(1, 40))])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = near_duplicates.drop_near_duplicates(docs)
+        assert {r.doc_id for r in kept.collect()} == set(range(50))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Without the bitmap, all joins of the documents are merge joins, to which every text travels.
+    assert "BroadcastHashJoin" in plan
