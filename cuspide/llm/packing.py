@@ -67,7 +67,10 @@ def cut(
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = ByteTokens(model.value)
         for texts in batches:
-            yield pd.Series([_pieces(known.encode(text or "").tobytes() + end, tokens, with_ids) for text in texts])
+            # Token ids take more memory than their texts, so they leave in small runs.
+            for k in range(0, len(texts), 500):
+                run = texts.iloc[k : k + 500]
+                yield pd.Series([_pieces(known.encode(text or "").tobytes() + end, tokens, with_ids) for text in run])
 
     cut = docs.select(id_col, F.explode(pieces(text_col)).alias("cut"))
     return cut.select(id_col, "cut.*")
