@@ -286,6 +286,18 @@ def test_large_loads_join_each_table_once(spark, scratch):
     assert "LeftSemi" not in plan
 
 
+def test_small_window_reads_only_its_own_orders_and_links(spark, scratch, monkeypatch):
+    days = [dt.date(2024, 3, 10)] * 9 + [dt.date(2024, 4, 2)]
+    source = write_sources(spark, f"{scratch}/src", _world([{"date": day} for day in days]))
+    wh = FA._loaded_warehouse(spark, source, f"{scratch}/wh")
+    staged, few = FA.staged_fact_rows, []
+    monkeypatch.setattr(FA, "staged_fact_rows", lambda *a: few.append(a[3]) or staged(*a))
+    march = FA.load_facts(spark, source, wh, (dt.date(2024, 3, 1), dt.date(2024, 3, 31)))
+    april = FA.load_facts(spark, source, wh, (dt.date(2024, 4, 1), dt.date(2024, 4, 30)))
+    assert few == [False, True]
+    assert (march.new_facts, april.new_facts) == (9, 1)
+
+
 def test_key_audit_does_not_multiply_fact_rows(spark, loaded):
     from cuspide.operators.generators import period_dim
     from cuspide.plans.audits import fact_key_audit
